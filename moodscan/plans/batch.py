@@ -15,6 +15,7 @@ from moodscan.operators import mood as md
 from moodscan.operators import places as pl
 from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
+from moodscan.operators import search as se
 from moodscan.operators import tagging as tg
 from moodscan.plans.workload import Workload
 from moodscan.sources import lexicon_text, store
@@ -322,3 +323,56 @@ def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.repost_amplification(w.posts, w.polarity)
 
 
+
+
+# Search and reports ----------------------------------------------------------------------------------------
+
+
+def query_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.query_guard(Workload(spark, tables_dir).requests)
+
+
+def posts_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return se.search_posts(w.posts, w.requests)
+
+
+def write_report(w: Workload) -> tuple[str, str]:
+    """Run every search request, score its hits and write the detail and summary tables side by side."""
+    hits = se.search_hits(w.posts, w.requests)
+    root = f"{w.run_dir}/report"
+    detail = se.report_rows(hits, w.scored)
+    detail.write.mode("errorifexists").parquet(f"{root}/detail")
+    se.sentiment_report(w.requests, hits, w.polarity).write.mode("errorifexists").parquet(f"{root}/summary")
+    return f"{root}/detail", f"{root}/summary"
+
+
+def sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-request mood summary, written with its detail rows and read back from the summary table."""
+    _, summary = write_report(Workload(spark, tables_dir))
+    return spark.read.parquet(summary)
+
+
+def report_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail rows of the search reports, written next to the summary and read back."""
+    detail, _ = write_report(Workload(spark, tables_dir))
+    return spark.read.parquet(detail)
+
+
+def keyword_report_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return se.uncapped_report(w.posts, w.requests, w.polarity)
+
+
+def keyword_mood_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return se.keyword_mood_daily(w.posts, w.requests, w.polarity)
+
+
+def search_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.request_stats(Workload(spark, tables_dir).requests)
+
+
+def score_posts_excluding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return se.score_hits_excluding(se.search_hits(w.posts, w.requests), w.requests, w.term_scores)
