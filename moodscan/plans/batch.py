@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscan.operators import analytics as an
+from moodscan.operators import approx as ap
 from moodscan.operators import lexicon as lex
 from moodscan.operators import mood as md
 from moodscan.operators import places as pl
@@ -376,3 +377,26 @@ def search_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_posts_excluding(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     return se.score_hits_excluding(se.search_hits(w.posts, w.requests), w.requests, w.term_scores)
+
+
+# Approximate summaries -------------------------------------------------------------------------------------
+
+
+def approx_trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return ap.approx_top_topics(w.post_places.join(w.hashtags, "post_id"), k=10)
+
+
+def approx_distinct_authors_by_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    pairs = an.distinct_token_sets(w.posts, "#", "hashtag").join(w.posts.select("post_id", "author_id"), "post_id")
+    return ap.distinct_count_hybrid(pairs, ["hashtag"], "author_id", "n_authors")
+
+
+def approx_polarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Workload(spark, tables_dir)
+    return ap.approx_quantiles(w.polarity.join(w.post_places, "post_id"))
+
+
+def sampled_mood_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.sampled_mood_shares(Workload(spark, tables_dir).polarity, fraction=0.1)
