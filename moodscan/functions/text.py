@@ -42,7 +42,7 @@ def strip_punctuation(token: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True when ``text`` is NULL or holds only white space (zero-width space counts as text)."""
-    return text.isNull() | F.regexp_like(text, F.lit(rf"^[{WHITE_SPACE}]*$"))
+    return text.isNull() | F.regexp_like(text, F.lit(rf"^[{WHITE_SPACE}]*\z"))
 
 
 def suffix(word: Column, n: int) -> Column:

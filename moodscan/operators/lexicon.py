@@ -29,7 +29,7 @@ def parse_sense_lines(lines: DataFrame) -> DataFrame:
     pos = parse_finite(F.get(fields, 1))
     neg = parse_finite(F.get(fields, 2))
     kind = (
-        F.when(F.regexp_like(F.col("line"), F.lit(r"^[ \t\r]*$")), F.lit("blank"))
+        F.when(F.regexp_like(F.col("line"), F.lit(r"^[ \t\r]*\z")), F.lit("blank"))
         .when(F.col("line").startswith("#"), F.lit("comment"))
         .when(pos.isNotNull() & neg.isNotNull() & (F.size(fields) >= 4), F.lit("data"))
         .otherwise(F.lit("malformed"))
