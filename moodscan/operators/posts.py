@@ -28,18 +28,13 @@ def first_delivery(feed: DataFrame) -> DataFrame:
     """Collapse redelivered rows to one per post id.
 
     The kept row has the earliest ``ingested_at``; among rows sharing it, the smallest ``content`` in byte order,
-    NULL last. The minimum of a struct whose leading fields are that order key is an associative aggregate, so
-    copies are combined map-side before the shuffle on ``post_id``.
+    NULL last. Remaining ties go to the smallest other columns in feed order, again NULL last, so a copy with more
+    fields filled wins. The minimum of a struct whose leading fields are that order key is an associative
+    aggregate, so copies are combined map-side before the shuffle on ``post_id``.
     """
-    rest = [c for c in FEED_COLUMNS if c not in ("post_id", "ingested_at", "content")]
-    best = F.min(
-        F.struct(
-            F.col("ingested_at"),
-            F.col("content").isNull().alias("_no_content"),
-            F.col("content"),
-            *[F.col(c) for c in rest],
-        )
-    ).alias("_best")
+    rest = [c for c in FEED_COLUMNS if c not in ("post_id", "ingested_at")]
+    nulls_last = [f for c in rest for f in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    best = F.min(F.struct(F.col("ingested_at"), *nulls_last)).alias("_best")
     return feed.groupBy("post_id").agg(best).select(
         "post_id", *[F.col(f"_best.{c}").alias(c) for c in FEED_COLUMNS if c != "post_id"]
     ).select(*FEED_COLUMNS)

@@ -43,8 +43,9 @@ SHARES = ", ".join(f"excited / {_TOTAL} AS excited".replace("excited /", f"{m} /
 _CTES = {
     "posts": f"""SELECT post_id, created_at, ingested_at, author_id, author_handle, content, lang, is_repost, repost_of,
   place, strftime(created_at AT TIME ZONE 'UTC', '%b-%-d') AS date_label
-FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at, content IS NULL, content, created_at,
-  author_id, author_handle, lang, is_repost, repost_of, place) AS rn FROM post_feed) WHERE rn = 1""",
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at, content NULLS LAST, created_at NULLS LAST,
+  author_id NULLS LAST, author_handle NULLS LAST, lang NULLS LAST, is_repost NULLS LAST, repost_of NULLS LAST,
+  place NULLS LAST) AS rn FROM post_feed) WHERE rn = 1""",
     "originals": "SELECT * FROM posts WHERE NOT coalesce(is_repost, content IS NULL OR starts_with(content, 'RT @'))",
     "tok_arrays": f"SELECT post_id, regexp_extract_all(lower(content), {_TOK}) AS toks FROM posts",
     "tok_idx": "SELECT post_id, toks, unnest(generate_series(1, len(toks))) AS i FROM tok_arrays WHERE len(toks) > 0",
@@ -225,10 +226,10 @@ TRENDING_ADJECTIVES = BASE + _TOP.format(
 )
 TRENDING_TOPICS_WITH_MOOD = BASE + f"""SELECT t.place, t.rank, t.topic, t.n_posts, coalesce(m.n_scored, 0) AS n_scored,
   m.positive_percent FROM ({_TOP.format(src="SELECT pp.place, h.topic, h.post_id FROM post_places pp JOIN hashtags h USING (post_id)")}) t
-LEFT JOIN (SELECT place, topic, count(*) AS n_scored, 100 * (excited + happy) / {_TOTAL} AS positive_percent FROM (
+LEFT JOIN (SELECT place, topic, n_scored, 100 * (excited + happy) / {_TOTAL} AS positive_percent FROM (
   SELECT place, topic, count(*) AS n_scored, {MASSES} FROM (SELECT DISTINCT pp.place, h.topic, h.post_id, s.polarity
     FROM post_places pp JOIN hashtags h USING (post_id) JOIN polarity s USING (post_id)) GROUP BY place, topic)
-  GROUP BY ALL) m USING (place, topic)"""
+  ) m USING (place, topic)"""
 COUNTRY_MOOD_ROLLUP = BASE + f"""SELECT c.country_id AS place_id, k.name, count(*) AS n_posts,
   {_mass('polarity', 'excited')} AS excited_mass, {_mass('polarity', 'happy')} AS happy_mass,
   {_mass('polarity', 'upset')} AS upset_mass, {_mass('polarity', 'angry')} AS angry_mass
@@ -323,4 +324,3 @@ TAGGED_LINES_QUARANTINE = BASE + """SELECT line_id, idx, token, reason FROM (
   FROM (SELECT line_id, ps, unnest(generate_series(1, len(ps))) AS i FROM pieces WHERE len(ps) > 0))
 WHERE reason IS NOT NULL
 UNION ALL SELECT line_id, NULL, NULL, 'empty_line' FROM pieces WHERE ps IS NULL OR len(ps) = 0"""
-TAGGER_ACCURACY_NOTE = "tagger_accuracy has no reference statement: its split re-fits the model on part of the corpus."
