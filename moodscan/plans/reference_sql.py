@@ -37,8 +37,7 @@ def _mass(p: str, m: str) -> str:
 
 MASSES = ", ".join(f"{_mass('polarity', m)} AS {m}" for m in ("excited", "happy", "upset", "angry"))
 _TOTAL = "nullif(excited + happy + upset + angry, 0)"
-SHARES = ", ".join(f"excited / {_TOTAL} AS excited".replace("excited /", f"{m} /").replace("AS excited", f"AS {m}")
-                   for m in ("excited", "happy", "upset", "angry"))
+SHARES = ", ".join(f"{m} / {_TOTAL} AS {m}" for m in ("excited", "happy", "upset", "angry"))
 
 _CTES = {
     "posts": f"""SELECT post_id, created_at, ingested_at, author_id, author_handle, content, lang, is_repost, repost_of,
