@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscan.operators.mood import mass_columns, positive_percent, share_columns
+from moodscan.operators.sizing import small_side
 
 # Relative standard deviation of distinct-count sketches; a 5% bound is five standard deviations.
 SKETCH_RSD = 0.01
@@ -61,7 +62,7 @@ def approx_top_topics(post_topics: DataFrame, k: int = 10, group: str = "place")
         .select(group, "topic")
     )
     exact = (
-        post_topics.join(F.broadcast(candidates), [group, "topic"], "left_semi")
+        post_topics.join(small_side(candidates), [group, "topic"], "left_semi")
         .select(group, "topic", "post_id")
         .distinct()
         .groupBy(group, "topic")

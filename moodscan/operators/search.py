@@ -158,7 +158,7 @@ def search_hits(posts: DataFrame, requests: DataFrame, block: int = POSITION_BLO
         "at",
         ["kind", "id"],
         ["n_match"],
-    )
+    ).checkpoint()  # both sides below read it; a reliable checkpoint computes it once and cuts the lineage
     positioned = line.filter(F.col("kind") == 0).select(
         "query",
         F.col("id").alias("post_id"),

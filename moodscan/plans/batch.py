@@ -339,12 +339,17 @@ def posts_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_report(w: Workload) -> tuple[str, str]:
-    """Run every search request, score its hits and write the detail and summary tables side by side."""
-    hits = se.search_hits(w.posts, w.requests)
+    """Run every search request, score its hits and write the detail and summary tables side by side.
+
+    The hits and the per-post polarities are stored once and read by both writes, so neither the search nor the
+    tagging and scoring pipeline runs twice.
+    """
     root = f"{w.run_dir}/report"
-    detail = se.report_rows(hits, w.scored)
+    hits = store.save(se.search_hits(w.posts, w.requests), f"{root}/hits")
+    polarity = store.save(w.polarity, f"{root}/polarity")
+    detail = se.report_rows(hits, sc.score_posts(w.posts, polarity))
     detail.write.mode("errorifexists").parquet(f"{root}/detail")
-    se.sentiment_report(w.requests, hits, w.polarity).write.mode("errorifexists").parquet(f"{root}/summary")
+    se.sentiment_report(w.requests, hits, polarity).write.mode("errorifexists").parquet(f"{root}/summary")
     return f"{root}/detail", f"{root}/summary"
 
 

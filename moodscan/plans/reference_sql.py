@@ -323,3 +323,23 @@ TAGGED_LINES_QUARANTINE = BASE + """SELECT line_id, idx, token, reason FROM (
   FROM (SELECT line_id, ps, unnest(generate_series(1, len(ps))) AS i FROM pieces WHERE len(ps) > 0))
 WHERE reason IS NOT NULL
 UNION ALL SELECT line_id, NULL, NULL, 'empty_line' FROM pieces WHERE ps IS NULL OR len(ps) = 0"""
+_SPLIT_MODEL = {
+    "train_part": "SELECT * FROM train_tokens WHERE line_id % 2 = 0",
+    "part_counts": _CTES["model_counts"].replace("FROM train_tokens", "FROM train_part"),
+    "part_model": _CTES["tag_model"].replace("FROM model_counts", "FROM part_counts"),
+}
+TAGGER_ACCURACY = BASE.rstrip("\n") + ",\n" + ",\n".join(f"{n} AS ({q})" for n, q in _SPLIT_MODEL.items()) + """
+SELECT s.subset, coalesce(n_tokens, 0) AS n_tokens, coalesce(n_correct, 0) AS n_correct,
+  n_correct / nullif(n_tokens, 0) AS accuracy
+FROM (VALUES ('all'), ('known'), ('unknown')) s(subset) LEFT JOIN (
+  SELECT subset, count(*) AS n_tokens, count(*) FILTER (WHERE predicted = tag) AS n_correct FROM (
+    SELECT t.tag, coalesce(m1.tag, m2.tag, m3.tag, m4.tag, m5.tag, 'NN') AS predicted,
+      unnest(['all', CASE WHEN t.word IN (SELECT word FROM train_part) THEN 'known' ELSE 'unknown' END]) AS subset
+    FROM train_tokens t
+    LEFT JOIN part_model m1 ON m1.level = 'prev_word' AND m1.key = t.prev || ' ' || t.word
+    LEFT JOIN part_model m2 ON m2.level = 'word_next' AND m2.key = t.word || ' ' || t.next
+    LEFT JOIN part_model m3 ON m3.level = 'word' AND m3.key = t.word
+    LEFT JOIN part_model m4 ON m4.level = 'suffix3' AND m4.key = right(t.word, 3)
+    LEFT JOIN part_model m5 ON m5.level = 'suffix2' AND m5.key = right(t.word, 2)
+    WHERE t.line_id % 2 = 1)
+  GROUP BY subset) c USING (subset)"""
