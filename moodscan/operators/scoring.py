@@ -50,6 +50,23 @@ def adjective_terms(tagged: DataFrame) -> DataFrame:
     )
 
 
+def scorable_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Tokens whose cleaned form is a lexicon term: the only tokens that can add to a polarity.
+
+    A token's tag depends only on its own row (token and neighbours), so tagging just these rows gives the same
+    scores as tagging every token, while the tag-model joins see a small fraction of the token table. The
+    lexicon side is a semi-join key set and is broadcast when ``lexicon`` carries its size-checked hint.
+    """
+    terms = lexicon.select(F.col("term").alias("_term"))
+    return tokens.join(terms, strip_punctuation(F.col("token")) == F.col("_term"), "left_semi")
+
+
+def lexicon_term_scores(tokens: DataFrame, model: DataFrame, lexicon: DataFrame, small_levels=None) -> DataFrame:
+    """``term_scores`` computed by tagging only the scorable tokens (same rows as tagging all tokens)."""
+    tagged = tagging.apply_tag_model(scorable_tokens(tokens, lexicon), model, small_levels=small_levels)
+    return term_scores(adjective_terms(tagged), lexicon)
+
+
 def term_scores(adjectives: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Occurrences whose term is in the lexicon, with the score (one row per lexicon row that matches).
 

@@ -30,6 +30,7 @@ from moodscan.functions.text import split_white_space, token_array
 from moodscan.operators.mood import mass_columns, share_columns
 from moodscan.operators.posts import is_repost
 from moodscan.operators.sizing import small_side
+from moodscan.sources import store
 
 DEFAULT_PAGE = 100
 MIN_QUERY_CHARS = 3
@@ -152,6 +153,7 @@ def search_hits(posts: DataFrame, requests: DataFrame, block: int = POSITION_BLO
     """``(request_id, rank, post_id, created_at)``: each accepted request's newest ``page`` matches."""
     accepted = accepted_requests(requests)
     matches = match_queries(posts, accepted.select("query", "tokens"))
+    store.shared_dir(posts.sparkSession)  # the checkpoint below goes to the cluster's shared folder
     line = running_totals(
         _timeline(matches, accepted, {"n_match": F.lit(1).cast("bigint")}),
         "query",

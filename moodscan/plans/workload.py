@@ -1,8 +1,9 @@
 """Shared inputs and derived tables of one run over a folder of input tables.
 
-Derived tables are built lazily and at most once per run. The lexicon and the tag model, which every scoring job
-joins against, are written once to the shared store and read back, which cuts their lineage and gives Spark
-exact sizes; their broadcast is decided from checked row counts.
+Derived tables are built lazily. The lexicon and the tag model, which every scoring job joins against, are
+written once per Spark application and input folder to the shared store and read back by every later job, as a
+scoring service reads a lexicon published by its build job; storing them cuts their lineage and gives Spark exact
+sizes, and their broadcast is decided from checked row counts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from moodscan.sources import store
 from moodscan.sources.tables import read_table
 
 
+# Stored derived tables of this process: (application id, tables folder, table name) -> stored path. Input tables
+# are treated as unchanged while a Spark application runs, so each derived table is built once per application.
+_DERIVED: dict[tuple[str, str, str], str] = {}
+
+
 class Workload:
     """Inputs read from ``tables_dir`` and the derived tables of the sentiment workload."""
 
@@ -37,6 +43,14 @@ class Workload:
     def run_dir(self) -> str:
         return store.new_run_dir(self.spark, "run")
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A derived table built once per application and folder, stored, and read back on later uses."""
+        key = (self.spark.sparkContext.applicationId, self.tables_dir, name)
+        if key not in _DERIVED:
+            store.save(build(), f"{self.run_dir}/{name}")
+            _DERIVED[key] = f"{self.run_dir}/{name}"
+        return self.spark.read.parquet(_DERIVED[key])
+
     # Inputs ------------------------------------------------------------------------------------------------
 
     @cached_property
@@ -76,19 +90,17 @@ class Workload:
     @cached_property
     def lexicon(self) -> DataFrame:
         """The built lexicon, stored once and broadcast when its checked size allows."""
-        built = store.save(lex.build_lexicon(self.sense_lines), f"{self.run_dir}/lexicon")
-        return small_side(built)
+        return small_side(self.derived("lexicon", lambda: lex.build_lexicon(self.sense_lines)))
 
     @cached_property
     def supplied_lexicon(self) -> DataFrame:
         """The usable rows of the user-supplied lexicon, stored for scoring."""
-        loaded = store.save(lex.usable_supplied(self.table("lexicon_terms")), f"{self.run_dir}/supplied_lexicon")
-        return small_side(loaded)
+        return small_side(self.derived("supplied_lexicon", lambda: lex.usable_supplied(self.table("lexicon_terms"))))
 
     @cached_property
     def model(self) -> DataFrame:
         """The counted tag model, stored as a table for the tagging joins."""
-        return store.save(tg.fit_tag_model(self.lines), f"{self.run_dir}/tag_model")
+        return self.derived("tag_model", lambda: tg.fit_tag_model(self.lines))
 
     @cached_property
     def small_model_levels(self) -> set[str]:
@@ -112,7 +124,8 @@ class Workload:
 
     @cached_property
     def term_scores(self) -> DataFrame:
-        return sc.term_scores(self.adjectives, self.lexicon)
+        """Matched adjective occurrences; only tokens that are lexicon terms go through the tagger."""
+        return sc.lexicon_term_scores(self.tokens, self.model, self.lexicon, small_levels=self.small_model_levels)
 
     @cached_property
     def polarity(self) -> DataFrame:

@@ -6,14 +6,22 @@ folder inside that shared folder, so that every executor and a restarted driver
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session configuration."""
+    """The cluster's shared checkpoint folder, read from the session configuration.
+
+    A single-machine session (``local`` master) without one gets a new folder of its own, since every task
+    runs on that machine; on a cluster the setting is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodscan-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder (e.g. on HDFS or object storage) "
