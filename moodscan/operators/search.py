@@ -104,19 +104,23 @@ def running_totals(events: DataFrame, key: str, time_col: str, order: list[str],
     Events are ordered by ``time_col`` then ``order``. The total is the sum over earlier UTC-hour buckets (a
     window over one row per key and hour) plus a running sum inside the event's bucket, so no window ever
     holds more than one hour of one key.
+
+    The events are checkpointed first (to the shared checkpoint folder): the bucket totals and the running sums
+    both read them, and without the cut the work that produced them (token matching) would run twice.
     """
-    bucketed = events.withColumn("_bucket", hour_number(F.col(time_col)))
-    per_bucket = bucketed.groupBy(key, "_bucket").agg(*[F.sum(m).alias(f"_b_{m}") for m in measures])
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures]
-    )
+    store.shared_dir(events.sparkSession)
+    bucketed = events.withColumn("_bucket", hour_number(F.col(time_col))).checkpoint()
     inside = (
         Window.partitionBy(key, "_bucket")
         .orderBy(time_col, *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = bucketed.select("*", *[F.sum(m).over(inside).alias(f"_r_{m}") for m in measures])
+    per_bucket = bucketed.groupBy(key, "_bucket").agg(*[F.sum(m).alias(f"_b_{m}") for m in measures])
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        key, "_bucket", *[F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures]
+    )
     return running.join(offsets, [key, "_bucket"]).select(
         *events.columns, *[(F.col(f"_o_{m}") + F.col(f"_r_{m}")).alias(f"cum_{m}") for m in measures]
     )
@@ -153,7 +157,6 @@ def search_hits(posts: DataFrame, requests: DataFrame, block: int = POSITION_BLO
     """``(request_id, rank, post_id, created_at)``: each accepted request's newest ``page`` matches."""
     accepted = accepted_requests(requests)
     matches = match_queries(posts, accepted.select("query", "tokens"))
-    store.shared_dir(posts.sparkSession)  # the checkpoint below goes to the cluster's shared folder
     line = running_totals(
         _timeline(matches, accepted, {"n_match": F.lit(1).cast("bigint")}),
         "query",
