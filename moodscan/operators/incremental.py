@@ -97,14 +97,27 @@ class AppendOnlyTable:
         stored = self.spark.read.schema(f"{self.schema}, _version int").parquet(f"{self.root}/rows/v*")
         return stored.filter(F.col("_version") <= self.version()).drop("_version")
 
-    def insert_new(self, batch_id: str, batch: DataFrame) -> bool:
-        """Add the rows of ``batch`` whose key is not stored; a batch already merged is skipped."""
+    def insert_new(self, batch_id: str, batch: DataFrame, key_range: tuple | None = None) -> bool:
+        """Add the rows of ``batch`` whose key is not stored; a batch already merged is skipped.
+
+        ``key_range`` (lowest, highest key of the batch) limits the stored keys read for the check to that range.
+        Parts are written sorted by key, so Parquet min/max statistics skip every stored part outside the range:
+        with time-ordered keys a batch reads only the recent parts, not the whole table.
+        """
         if batch_id in self._entries:
             return False
         v = self.version() + 1
         stored = self.rows()
-        fresh = batch if stored is None else batch.join(stored.select(self.key), self.key, "left_anti")
-        fresh.withColumn("_version", F.lit(v)).write.mode("overwrite").parquet(f"{self.root}/rows/v{v:08d}")
+        if stored is None:
+            fresh = batch
+        else:
+            keys = stored.select(self.key)
+            if key_range is not None:
+                keys = keys.filter(F.col(self.key).between(F.lit(key_range[0]), F.lit(key_range[1])))
+            fresh = batch.join(keys, self.key, "left_anti")
+        fresh.withColumn("_version", F.lit(v)).sortWithinPartitions(self.key).write.mode("overwrite").parquet(
+            f"{self.root}/rows/v{v:08d}"
+        )
         _commit(self.spark, self.root, batch_id, v)
         self._entries[batch_id] = v
         return True

@@ -77,8 +77,9 @@ def upsert_scored_posts(
         if batch_id in table.merged_batches():
             continue
         posts = po.ingest_posts(feed)
-        tagged = tg.apply_tag_model(sc.tokens_with_context(posts), model, small_levels=levels)
-        polarity = sc.post_polarity(sc.term_scores(sc.adjective_terms(tagged), lexicon))
+        polarity = sc.post_polarity(
+            sc.lexicon_term_scores(sc.tokens_with_context(posts), model, lexicon, small_levels=levels)
+        )
         rows = posts.join(polarity.select("post_id", "polarity"), "post_id", "left").select(
             "post_id",
             "created_at",
@@ -86,5 +87,6 @@ def upsert_scored_posts(
             "date_label",
             "polarity",
         )
-        table.insert_new(batch_id, rows)
+        bounds = feed.agg(F.min("post_id"), F.max("post_id")).first()
+        table.insert_new(batch_id, rows, key_range=(bounds[0], bounds[1]) if bounds[0] is not None else None)
     return table.rows()

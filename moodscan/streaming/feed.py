@@ -31,7 +31,6 @@ from moodscan.sources.tables import POST_FEED
 BATCH = "_batch"
 LATE_MICROS = 2 * 3_600_000_000
 _QUARTER_MICROS = 15 * 60 * 1_000_000
-_HOUR_MICROS = 3_600_000_000
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -110,8 +109,9 @@ class FeedBatchHandler:
     # Stage 2: scoring --------------------------------------------------------------------------------------
 
     def _score(self, fresh: DataFrame, batch_id: int) -> None:
-        tagged = tg.apply_tag_model(sc.tokens_with_context(fresh), self.model, small_levels=self.small_levels)
-        polarity = sc.post_polarity(sc.term_scores(sc.adjective_terms(tagged), self.lexicon))
+        polarity = sc.post_polarity(
+            sc.lexicon_term_scores(sc.tokens_with_context(fresh), self.model, self.lexicon, self.small_levels)
+        )
         self.parts.write("scored", batch_id, sc.score_posts(fresh, polarity))
 
     # Stage 3: windows --------------------------------------------------------------------------------------
@@ -138,7 +138,9 @@ class FeedBatchHandler:
                 F.filter(sc.token_array(F.col("content")), lambda t: t.startswith("#"))
             )
             quarter = F.floor(F.unix_micros("created_at") / _QUARTER_MICROS) * _QUARTER_MICROS
-            starts = F.transform(F.array(*[F.lit(i).cast("bigint") for i in range(4)]), lambda i: quarter - i * _QUARTER_MICROS)
+            starts = F.transform(
+                F.array(*[F.lit(i).cast("bigint") for i in range(4)]), lambda i: quarter - i * _QUARTER_MICROS
+            )
             partial = (
                 located.select("place", F.explode(tags).alias("topic"), F.explode(starts).alias("_start"))
                 .groupBy(F.timestamp_micros("_start").alias("window_start"), "place", "topic")
@@ -149,25 +151,33 @@ class FeedBatchHandler:
 
     def _emit_final(self, batch_id: int, final_all: bool) -> None:
         """Emit windows that can no longer change: on-time posts arrive within two hours of being written, so
-        a window is final once the feed's clock passes its end plus two hours (or when the feed has ended)."""
-        clock = self.parts.read("clock").agg(F.max("clock")).first()[0]
+        a window is final once the feed's clock passes its end plus two hours (or when the feed has ended).
+
+        Clocks only grow, so each window becomes final in exactly one batch: the first whose clock reaches its
+        end plus two hours. A batch therefore emits the windows starting in ``(previous clock - 3h, clock - 3h]``;
+        that range filter reaches the Parquet scan of the partials, and nothing emitted before is reread.
+        """
+        settle = F.expr("INTERVAL 3 HOURS")
+        bounds = self.parts.read("clock").agg(
+            (F.max("clock") - settle).alias("upto"),
+            (F.max(F.when(F.col(BATCH) < batch_id, F.col("clock"))) - settle).alias("after"),
+        ).first()
+        upto = None if final_all else bounds["upto"]
         if self.mood_windows:
-            self._emit("mood_partials", "mood_windows", batch_id, clock, final_all, self._finish_mood)
+            self._emit("mood_partials", "mood_windows", batch_id, bounds["after"], upto, self._finish_mood)
         if self.trending_windows:
-            self._emit("trend_partials", "trend_windows", batch_id, clock, final_all, self._finish_trend)
+            self._emit("trend_partials", "trend_windows", batch_id, bounds["after"], upto, self._finish_trend)
 
-    def _emit(self, partials_name, out_name, batch_id, clock, final_all, finish) -> None:
+    def _emit(self, partials_name, out_name, batch_id, after, upto, finish) -> None:
+        """Write the finished windows starting after ``after`` and up to ``upto`` (None: no bound)."""
         partials = self.parts.read(partials_name)
         if partials is None:
             return
-        emitted = self.parts.read(out_name, before=batch_id)
         ready = partials
-        if not final_all:
-            window_end_plus = F.unix_micros("window_start") + _HOUR_MICROS + LATE_MICROS
-            ready = ready.filter(window_end_plus <= F.unix_micros(F.lit(clock)))
-        if emitted is not None:
-            done = emitted.select("window_start", "place").distinct()
-            ready = ready.join(done, ["window_start", "place"], "left_anti")
+        if after is not None:
+            ready = ready.filter(F.col("window_start") > F.lit(after))
+        if upto is not None:
+            ready = ready.filter(F.col("window_start") <= F.lit(upto))
         self.parts.write(out_name, batch_id, finish(ready.drop(BATCH)))
 
     @staticmethod
