@@ -15,6 +15,7 @@ from moodscan.functions.calendar import utc_day, utc_hour
 from moodscan.functions.moods import MOODS, mood
 from moodscan.functions.text import token_array
 from moodscan.operators.mood import count_columns, mass_columns, positive_percent
+from moodscan.operators.sizing import small_side
 
 
 def distinct_token_sets(posts: DataFrame, prefix: str, name: str) -> DataFrame:
@@ -168,7 +169,7 @@ def country_mood_rollup(matches: DataFrame, polarity: DataFrame, places: DataFra
     """Masses per country over scored posts matched to the country or one of its towns (each post once)."""
     pairs = matches.select("post_id", "country_id").filter(F.col("country_id").isNotNull()).distinct()
     per = masses_by(pairs.join(polarity.select("post_id", "polarity"), "post_id", "inner"), ["country_id"])
-    names = F.broadcast(places.select(F.col("place_id").alias("country_id"), "name"))
+    names = small_side(places.select(F.col("place_id").alias("country_id"), "name"))
     return per.join(names, "country_id", "left").select(
         F.col("country_id").alias("place_id"), "name", "n_posts", *[f"{n}_mass" for n in MOODS]
     )

@@ -235,6 +235,7 @@ def trending_topics_with_mood(spark: SparkSession, tables_dir: str) -> DataFrame
     post_topics = w.post_places.join(w.hashtags, "post_id")
     top = pl.top_topics(post_topics, k=10)
     hits = (
+        # at most ten rows per place of the place list, so the broadcast side is bounded by the dimension
         post_topics.join(F.broadcast(top.select("place", "topic")), ["place", "topic"])
         .select("place", "topic", "post_id")
         .distinct()
