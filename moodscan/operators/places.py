@@ -66,22 +66,23 @@ def country_of(matches: DataFrame) -> DataFrame:
     )
 
 
-def top_topics(post_topics: DataFrame, k: int = 10, group: str = "place") -> DataFrame:
+def top_topics(post_topics: DataFrame, k: int = 10, group: str | list[str] = "place") -> DataFrame:
     """Rank topics per group by distinct posts, then topic ascending, and keep ranks 1..k.
 
-    ``post_topics`` holds ``(group, post_id, topic)``. Distinct (group, topic, post) triples are counted with a
+    ``post_topics`` holds ``(group..., post_id, topic)``; ``group`` is one column name or a list of them. Distinct (group, topic, post) triples are counted with a
     two-level aggregate (combined map-side), so a hot topic never sends all its rows to one task; the
     per-group top-k then uses a window group limit that Spark applies before the shuffle as well.
     """
+    groups = [group] if isinstance(group, str) else list(group)
     counts = (
-        post_topics.select(group, "topic", "post_id")
+        post_topics.select(*groups, "topic", "post_id")
         .distinct()
-        .groupBy(group, "topic")
+        .groupBy(*groups, "topic")
         .agg(F.count(F.lit(1)).alias("n_posts"))
     )
-    order = Window.partitionBy(group).orderBy(F.col("n_posts").desc(), F.col("topic").asc())
+    order = Window.partitionBy(*groups).orderBy(F.col("n_posts").desc(), F.col("topic").asc())
     return (
         counts.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select(group, "topic", "n_posts", F.col("rank").cast("int").alias("rank"))
+        .select(*groups, "topic", "n_posts", F.col("rank").cast("int").alias("rank"))
     )

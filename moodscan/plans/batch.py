@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodscan.functions.calendar import utc_day
 from moodscan.operators import analytics as an
 from moodscan.operators import approx as ap
 from moodscan.operators import lexicon as lex
@@ -224,6 +225,14 @@ def trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.top_topics(w.post_places.join(w.hashtags, "post_id"), k=10)
 
 
+def trending_topics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten hashtags per place and UTC day of posting, by distinct posts, to follow trends over time."""
+    w = Workload(spark, tables_dir)
+    days = w.posts.select("post_id", utc_day(F.col("created_at")).alias("day"))
+    post_topics = w.post_places.join(days, "post_id").join(w.hashtags, "post_id")
+    return pl.top_topics(post_topics, k=10, group=["day", "place"])
+
+
 def trending_adjectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     adjectives = w.adjectives.filter(F.col("term") != "").select("post_id", F.col("term").alias("topic"))

@@ -220,6 +220,11 @@ _TOP = """SELECT place, topic, n_posts, CAST(rank AS INTEGER) AS rank FROM (SELE
   row_number() OVER (PARTITION BY place ORDER BY n_posts DESC, topic) AS rank FROM (
   SELECT place, topic, count(DISTINCT post_id) AS n_posts FROM ({src}) GROUP BY place, topic)) WHERE rank <= 10"""
 TRENDING_TOPICS = BASE + _TOP.format(src="SELECT pp.place, h.topic, h.post_id FROM post_places pp JOIN hashtags h USING (post_id)")
+TRENDING_TOPICS_DAILY = BASE + """SELECT day, place, topic, n_posts, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT day, place, topic, n_posts, row_number() OVER (PARTITION BY day, place ORDER BY n_posts DESC, topic) AS rank
+  FROM (SELECT CAST(p.created_at AT TIME ZONE 'UTC' AS DATE) AS day, pp.place, h.topic, count(DISTINCT h.post_id) AS n_posts
+        FROM posts p JOIN post_places pp USING (post_id) JOIN hashtags h USING (post_id) GROUP BY ALL))
+WHERE rank <= 10"""
 TRENDING_ADJECTIVES = BASE + _TOP.format(
     src="SELECT pp.place, a.term AS topic, a.post_id FROM post_places pp JOIN adjectives a USING (post_id) WHERE a.term <> ''"
 )
