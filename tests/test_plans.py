@@ -51,3 +51,9 @@ def test_feed_scan_is_pruned(spark, small_dir):
 def test_polarity_sum_is_partial(spark, small_dir):
     text = plan_text(Workload(spark, small_dir).polarity)
     assert "partial_sum" in text
+
+
+def test_scoring_tags_only_lexicon_tokens(spark, small_dir):
+    text = plan_text(Workload(spark, small_dir).term_scores)
+    assert "LeftSemi" in text and "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
