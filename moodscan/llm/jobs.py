@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodscan.llm import exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
 from moodscan.llm.near_copies import link_near_copies
+from moodscan.llm.repeated_passages import remove_repeated_passages
 from moodscan.sources.tables import table_path
 
 # Host, path and verdict of the standing rules for crawled pages.
@@ -30,7 +31,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -62,7 +63,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document into training sequences; the ids of each piece are given by their checksum."""
-    packed = packing.pack(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    packed = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -104,10 +105,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document to token files and read each back by its key."""
-    files = token_files.write_token_files(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    files = token_files.write_token_files(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies of every document, by four-word shingles with a similarity of 0.85 or more."""
     return link_near_copies(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -5,7 +5,7 @@ Words are found on the UTF-8 bytes: every break is an ASCII byte, so no multi-by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -25,14 +25,10 @@ SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _codes() -> np.ndarray:
-    """One random number per byte value, equal for A-Z and a-z."""
-    codes = np.random.default_rng(20240229).integers(1, 1 << 63, size=256, dtype=_U64)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
-
-
-_CODES = _codes()
+# One random number per byte value; for words, A-Z have those of a-z.
+_EXACT_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, size=256, dtype=_U64)
+_CODES = _EXACT_CODES.copy()
+_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 _powers = [np.ones(1, dtype=_U64), np.ones(1, dtype=_U64)]
 
 
@@ -87,6 +83,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE
     return mixed((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, bounds)
 
 
+def run_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """Function from starts and lengths to the hashes of these runs of exact bytes."""
+    powers, inverses = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=_U64)
+    np.cumsum(_EXACT_CODES[data] * powers[: len(data)], out=sums[1:])
+    return lambda starts, lengths: mixed((sums[starts + lengths] - sums[starts]) * inverses[starts])
+
+
 def windows(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words."""
     n = max(0, len(words) - size + 1)
