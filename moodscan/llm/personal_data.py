@@ -18,7 +18,7 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
-NATIONAL_PHONE = r"(?<![0-9+().\x20-])\(?[0-9][\x20().0-9-]{5,18}[0-9](?![0-9])"
+NATIONAL_PHONE = r"(?<![0-9+().-])(?<![0-9]\x20)\(?[0-9][\x20().0-9-]{5,18}[0-9](?![0-9])"
 
 # Words that make a number a bank account or a telephone number.
 ACCOUNT_WORDS = r"(?i)\b(iban|account|bank|konto|compte|cuenta)\b"
