@@ -27,7 +27,9 @@ BLOCK_ROWS = 512
 # Columns of the overlap count that are held at once.
 FRAGMENT_SHINGLES = 4096
 
-_PACKED = "fragment int, ids binary, sizes binary, grams binary"
+_PACKED = "fragment int, ids binary, wholes binary, sizes binary, grams binary"
+_ENTRY = np.dtype([("doc", "<i8"), ("size", "<i4"), ("count", "<i4"), ("gram", "<u8")])
+_COUNT = np.dtype([("doc", "<i8"), ("shared", "<i8")])
 
 
 def _least_common(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -39,7 +41,7 @@ def _spare(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.maximum(1, sizes * (100 - percent) // 100)
 
 
-def _pack(ids: np.ndarray, sets: list[np.ndarray], fragments: int, reach: float) -> Iterator[dict]:
+def _pack(ids: np.ndarray, wholes: np.ndarray, sets: list[np.ndarray], fragments: int, reach: float) -> Iterator[dict]:
     """The sets cut at equal steps of the order from 0 to ``reach``, one packed row for each fragment."""
     grams = np.concatenate([np.empty(0, dtype=np.uint64), *sets])
     owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
@@ -52,43 +54,64 @@ def _pack(ids: np.ndarray, sets: list[np.ndarray], fragments: int, reach: float)
         yield {
             "fragment": int(k),
             "ids": ids[texts].tobytes(),
+            "wholes": wholes[texts].astype(np.int32).tobytes(),
             "sizes": sizes.astype(np.int32).tobytes(),
             "grams": grams[part].tobytes(),
         }
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Id of each entry, its shingle, and how many entries have that shingle."""
-    ids, sizes, grams = (
+def _unpack(rows: pa.Table) -> np.ndarray:
+    """The entries of one fragment whose shingle several texts have."""
+    ids, wholes, sizes, grams = (
         np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
-        for name, kind in (("ids", np.int64), ("sizes", np.int32), ("grams", np.uint64))
+        for name, kind in (("ids", np.int64), ("wholes", np.int32), ("sizes", np.int32), ("grams", np.uint64))
     )
     _, place, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    return np.repeat(ids, sizes), grams, counts[place]
+    shared = np.flatnonzero(counts[place] > 1)
+    owner = np.repeat(np.arange(len(ids)), sizes)[shared]
+    entries = np.empty(len(shared), dtype=_ENTRY)
+    entries["doc"], entries["size"] = ids[owner], wholes[owner]
+    entries["count"], entries["gram"] = counts[place[shared]], grams[shared]
+    return entries
 
 
-def _shared_counts(rows: pa.Table) -> pa.Table:
+def _grouped(entries: np.ndarray, groups: int) -> pa.Table:
+    """Entries packed by where those of the same texts meet."""
+    group = entries["doc"] % groups
+    order = np.argsort(group, kind="stable")
+    found, firsts = np.unique(group[order], return_index=True)
+    parts = [x.tobytes() for x in np.split(entries[order], firsts[1:])] if len(found) else []
+    return pa.table({"group": found, "entries": pa.array(parts, pa.binary())})
+
+
+def _count_shared(rows: pa.Table, groups: int) -> pa.Table:
     """How many of each text's shingles in one fragment are in other texts too."""
-    ids, _, counts = _unpack(rows)
-    texts, shared = np.unique(ids[counts > 1], return_counts=True)
-    return pa.table({"doc_id": texts, "shared": shared})
-
-
-def _shared_grams(rows: pa.Table) -> pa.Table:
-    """Each text's shingles in one fragment that are in other texts too, with the number of texts."""
-    ids, grams, counts = _unpack(rows)
-    order = np.argsort(ids, kind="stable")
-    order = order[counts[order] > 1]
-    texts, starts = np.unique(ids[order], return_index=True)
-    ends = np.append(starts[1:], len(order))
-    grams, counts = grams[order], counts[order].astype(np.int64)
-    return pa.table(
-        {
-            "doc_id": texts,
-            "grams": pa.array([grams[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-        }
-    )
+    texts, shared = np.unique(_unpack(rows)["doc"], return_counts=True)
+    counts = np.empty(len(texts), dtype=_COUNT)
+    counts["doc"], counts["shared"] = texts, shared
+    return _grouped(counts, groups)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The counts of all fragments, summed for each text."""
+    counts = np.frombuffer(b"".join(rows["entries"].to_pylist()), dtype=_COUNT)
+    texts, place = np.unique(counts["doc"], return_inverse=True)
+    return pa.table({"first_id": texts, "shared": np.bincount(place, counts["shared"]).astype(np.int64)})
+
+
+def _rarest(rows: pa.Table, percent: int) -> pa.Table:
+    """For each text the rarest of its shared shingles, one of which any text that it links to must have.
+
+    With all shingles in order of how many texts have them, two linked texts meet among the first few of both; those
+    that only one text has come first and can be left out.
+    """
+    entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), dtype=_ENTRY)
+    entries = entries[np.lexsort((entries["gram"], entries["count"], entries["doc"]))]
+    _, first, shared = np.unique(entries["doc"], return_index=True, return_counts=True)
+    rank = np.arange(len(entries)) - np.repeat(first, shared)
+    whole = entries["size"].astype(np.int64)
+    kept = entries[rank <= np.repeat(shared, shared) - _least_common(whole, percent)]
+    return pa.table({"doc_id": kept["doc"], "size": kept["size"].astype(np.int64), "gram": kept["gram"].view(np.int64)})
 
 
 def _labels(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -147,46 +170,38 @@ def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     def cut(least_hashes_only: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows: dict[bytes, tuple[int, np.ndarray]] = {}
+                rows: dict[bytes, tuple[int, int, np.ndarray]] = {}
                 for doc_id, grams in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                     if doc_id is None or not len(grams):
                         continue
                     key = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+                    size = np.int64(len(grams))
                     if least_hashes_only:
-                        size = np.int64(len(grams))
                         grams = grams[: size - _least_common(size, percent) + _spare(size, percent)].copy()
                     if key not in rows or doc_id < rows[key][0]:
-                        rows[key] = (doc_id, grams)
-                ids = np.array([x for x, _ in rows.values()], dtype=np.int64)
+                        rows[key] = (doc_id, size, grams)
+                ids, wholes = (np.array([x[k] for x in rows.values()], dtype=np.int64) for k in (0, 1))
                 reach = min(1.0, 2.2 * (100 - percent) / 100) if least_hashes_only else 1.0
-                packed = list(_pack(ids, [x for _, x in rows.values()], fragments, reach))
+                packed = list(_pack(ids, wholes, [x for *_, x in rows.values()], fragments, reach))
                 if packed:
                     yield pa.RecordBatch.from_pylist(packed, schema=packed_schema)
 
         return run
 
-    packed_schema = pa.schema([("fragment", pa.int32()), ("ids", pa.binary()), ("sizes", pa.binary()), ("grams", pa.binary())])
-    shared = texts.mapInArrow(cut(True), _PACKED).groupBy("fragment").applyInArrow(_shared_counts, "doc_id long, shared long")
-    shared = shared.groupBy(F.col("doc_id").alias("first_id")).agg(F.sum("shared").alias("shared"))
+    packed_schema = pa.schema([("fragment", pa.int32()), *((x, pa.binary()) for x in ("ids", "wholes", "sizes", "grams"))])
+    grouped = "group long, entries binary"
+    shared = texts.mapInArrow(cut(True), _PACKED).groupBy("fragment").applyInArrow(lambda x: _count_shared(x, fragments), grouped)
+    shared = shared.groupBy("group").applyInArrow(_add_up, "first_id long, shared long")
     smallest_partner = F.ceil(F.col("size") * percent / 100)
     needed = F.greatest(F.lit(1), F.floor(smallest_partner * (100 - percent) / 100))
     possible = store.save(firsts.join(shared, "first_id").filter(F.col("shared") >= needed).select("first_id", "size"), f"{folder}/possible")
 
     left = texts.join(possible, F.col("doc_id") == F.col("first_id")).select("doc_id", "text")
     left = store.save(left, f"{folder}/possible-texts")
-    rare = left.mapInArrow(cut(False), _PACKED).groupBy("fragment").applyInArrow(_shared_grams, "doc_id long, grams binary, counts binary")
-    rare = rare.join(possible, F.col("doc_id") == F.col("first_id")).select("doc_id", "size", "grams", "counts")
-
-    def rarest(rows: pd.DataFrame) -> pd.DataFrame:
-        """Shingles of one text that any text it links to must share one of, but those that no other text has."""
-        grams = np.frombuffer(b"".join(rows["grams"]), dtype=np.int64)
-        counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.int64)
-        size = int(rows["size"].iloc[0])
-        kept = size - int(_least_common(np.int64(size), percent)) + 1 - (size - len(grams))
-        order = np.lexsort((grams, counts))[: max(0, kept)]
-        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[0], "size": size, "gram": grams[order]})
-
-    met = rare.groupBy("doc_id").applyInPandas(rarest, "doc_id long, size long, gram long")
+
+    rare = left.mapInArrow(cut(False), _PACKED).groupBy("fragment")
+    shared = rare.applyInArrow(lambda x: _grouped(_unpack(x), fragments), grouped)
+    met = shared.groupBy("group").applyInArrow(lambda rows: _rarest(rows, percent), "doc_id long, size long, gram long")
     by_size = W.partitionBy("gram").orderBy("size", "doc_id")
     apart = F.coalesce(F.lag("size").over(by_size) * 100 < F.col("size") * percent, F.lit(True)).cast("int")
     runs = met.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_size))
