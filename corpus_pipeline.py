@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them whole."""
-    taken = mix(jobs.with_quality(docs, _labels(spark, tables_dir))).filter("copies > 0").select("doc_id", "copies")
+    taken = mix(docs, jobs.quality_weights(_labels(spark, tables_dir))).filter("copies > 0").select("doc_id", "copies")
     repeats = taken.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return docs.join(repeats, F.col("doc_id") == F.col("taken_id")).select(docs.columns)
 

@@ -69,15 +69,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document, good documents first."""
-    return mixing.mix(with_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")))
+    return mixing.mix(_table(spark, tables_dir, "documents"), quality_weights(_table(spark, tables_dir, "labels")))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Sampling weight of each document: 2 if labelled good, 0.5 if labelled poor, else 1."""
-    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
-    known = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(weight).alias("quality"))
-    rows = docs.select("doc_id", "source", "text")
-    return rows.join(known, F.col("doc_id") == F.col("labelled_id"), "left").drop("labelled_id")
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """Sampling weight of labelled documents: 2 if good, 0.5 if poor."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).alias("weight"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ def source_targets(
 
 def mix(
     docs: DataFrame,
+    quality: DataFrame | None = None,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     total_share: float = 1.5,
     most_epochs: float = 2.0,
@@ -53,16 +54,22 @@ def mix(
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
-    ``docs`` has ``doc_id``, ``source``, ``text`` and ``quality`` (a positive weight; null counts as 1). Columns of the
-    result: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``. ``taken`` counts repeats, and
+    ``docs`` has ``doc_id``, ``source`` and ``text``; ``quality`` has the sampling weight of some documents, as
+    ``doc_id`` and ``weight``. Others, and those with a null weight, count as 1. Columns of the result: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``. ``taken`` counts repeats, and
     of the one document in which a source's budget ends only the words up to it, so a source's total equals its
     target to the word. ``copies`` is the number of whole documents to write, with that last one rounded. Documents
     without words take part with 0. Equal rows count each; reruns over the same rows agree.
     """
     spark = docs.sparkSession
-    quality = F.greatest(F.coalesce(F.col("quality").cast("double"), F.lit(1.0)), F.lit(1e-6))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    if quality is None:
+        sized = sized.withColumn("weight", F.lit(1.0))
+    else:
+        known = quality.groupBy(F.col("doc_id").alias("weighed_id")).agg(F.max("weight").alias("weight"))
+        sized = sized.join(known, F.col("doc_id") == F.col("weighed_id"), "left").drop("weighed_id")
+    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(1.0)), F.lit(1e-6))
     drawn = (F.xxhash64(F.lit(seed), F.col("doc_id")).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(drawn) / quality).alias("key"))
+    sized = sized.select("doc_id", "source", "size", (-F.log(drawn) / weight).alias("key"))
     sized = store.save(sized, store.new_run_dir(spark, "mix"))
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))

@@ -95,9 +95,8 @@ def test_exact_dedup_keeps_the_longest_original(docs, nothing, weak):
 
 
 def test_mix_fills_each_target(docs, nothing):
-    from pyspark.sql import functions as F
-
-    rows = mixing.mix(docs.withColumn("quality", F.lit(None).cast("double"))).join(docs.select("doc_id", "source"), "doc_id").collect()
+    quality = docs.selectExpr("doc_id", "if(doc_id % 2 = 0, 3.0, null) as weight")
+    rows = mixing.mix(docs, quality).join(docs.select("doc_id", "source"), "doc_id").collect()
     taken, targets = Counter(), {}
     for row in rows:
         assert 0 <= row.taken <= 2 * row.size
@@ -105,7 +104,7 @@ def test_mix_fills_each_target(docs, nothing):
         targets[row.source] = row.target
     assert all(abs(taken[name] - target) <= 1 for name, target in targets.items())
     assert sum(taken.values()) == pytest.approx(1.5 * sum(len([w for w in SPACE.split(t or "") if w]) for t in TEXTS), abs=2)
-    assert mixing.mix(nothing.withColumn("quality", F.lit(1.0))).count() == 0
+    assert mixing.mix(nothing).count() == 0
 
 
 def test_packing_and_token_files_round_trip(docs, nothing):
