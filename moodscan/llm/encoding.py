@@ -31,11 +31,16 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     def encode_whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    # How the tokenizer writes the blank before a word: plain lower-case letters need no other preparation.
+    opening = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+
     @lru_cache(maxsize=REMEMBERED_PIECES)
     def following(piece: str) -> bytes:
         word = piece.rstrip(_ENDINGS)
         if word and word != piece and word[-1].isalpha() and "<|" not in piece:
             return following(word) + encode_ending(piece[len(word) :])
+        if piece.isascii() and piece.isalpha() and piece.islower():
+            return np.array([token.id for token in tokenizer.model.tokenize(opening + piece)], dtype="<u4").tobytes()
         return encode_whole(" " + piece)
 
     encode_ending = lru_cache(maxsize=10_000)(encode_whole)
