@@ -32,7 +32,7 @@ def first_delivery(feed: DataFrame) -> DataFrame:
     fields filled wins. The minimum of a struct whose leading fields are that order key is an associative
     aggregate, so copies are combined map-side before the shuffle on ``post_id``.
     """
-    rest = [c for c in FEED_COLUMNS if c not in ("post_id", "ingested_at")]
+    rest = ["content", *(c for c in FEED_COLUMNS if c not in ("post_id", "ingested_at", "content"))]
     nulls_last = [f for c in rest for f in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
     best = F.min(F.struct(F.col("ingested_at"), *nulls_last)).alias("_best")
     return feed.groupBy("post_id").agg(best).select(
