@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodscan.operators.posts import FEED_COLUMNS
-from moodscan.streaming.feed import BatchParts, FeedBatchHandler, read_feed_stream, start_feed_stream, stream_result
+from moodscan.streaming.feed import (
+    BatchParts,
+    FeedBatchHandler,
+    newest_windows,
+    read_feed_stream,
+    start_feed_stream,
+    stream_result,
+)
 
 FILES_PER_TRIGGER = 7
-END_OF_FEED_BATCH = 10**12 - 1
 
 
 def _run(spark: SparkSession, source: str, root: str, handler: FeedBatchHandler) -> BatchParts:
@@ -36,8 +42,8 @@ def mood_window_stream(
     """Hourly mood masses per place from on-time posts; late posts go to the ``late`` side table."""
     handler = FeedBatchHandler(spark, root, model=model, lexicon=lexicon, places=places, mood_windows=True)
     parts = _run(spark, source, root, handler)
-    handler.flush(END_OF_FEED_BATCH)
-    return stream_result(parts, "mood_windows").select(
+    handler.flush()
+    return newest_windows(parts, "mood_windows").select(
         "window_start", "place", "n_posts", "excited_mass", "happy_mass", "upset_mass", "angry_mass"
     )
 
@@ -46,5 +52,5 @@ def trending_window_stream(spark: SparkSession, source: str, root: str, places:
     """Top ten hashtags per place over one-hour windows sliding every 15 minutes."""
     handler = FeedBatchHandler(spark, root, places=places, trending_windows=True)
     parts = _run(spark, source, root, handler)
-    handler.flush(END_OF_FEED_BATCH)
-    return stream_result(parts, "trend_windows").select("window_start", "place", "rank", "topic", "n_posts")
+    handler.flush()
+    return newest_windows(parts, "trend_windows").select("window_start", "place", "rank", "topic", "n_posts")

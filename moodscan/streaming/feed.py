@@ -10,7 +10,9 @@ The stream's checkpoint records which files each batch id covers, so after a res
 re-run with the same id and the same files and rewrites exactly its own part: no post is lost or repeated.
 
 Optional stages run on the new posts of the same batch: scoring with a fixed lexicon and tag model (loaded once
-as static tables), and event-time windows that are emitted once they can no longer change.
+as static tables), and event-time windows that are emitted once their on-time posts should have arrived. A batch that
+still brings posts for an emitted window (files can arrive out of order) emits a newer version of that window;
+``newest_windows`` reads the newest version of each.
 """
 
 from __future__ import annotations
@@ -49,11 +51,17 @@ class BatchParts:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}/b{batch_id:012d}"
+    def path(self, name: str, batch_id: int, suffix: str = "") -> str:
+        return f"{self.root}/{name}/b{batch_id:012d}{suffix}"
+
+    def write(self, name: str, batch_id: int, df: DataFrame, suffix: str = "") -> DataFrame:
+        path = self.path(name, batch_id, suffix)
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def read_part(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, batch_id))
+
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """All parts of ``name`` (only those of earlier batches when ``before`` is given)."""
         try:
@@ -97,10 +105,15 @@ class FeedBatchHandler:
     # Stage 1: first deliveries -----------------------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        best = po.ingest_posts(batch)
+        fresh = po.ingest_posts(batch)
         seen = self.parts.read("posts", before=batch_id)
-        fresh = best if seen is None else best.join(seen.select("post_id"), "post_id", "left_anti")
-        fresh = self.parts.write("posts", batch_id, fresh).drop(BATCH)
+        if seen is not None:
+            # ids are time-ordered, so the batch's id range lets Parquet statistics skip all but the recent parts
+            lowest, highest = batch.agg(F.min("post_id"), F.max("post_id")).first()
+            if lowest is not None:
+                seen = seen.filter(F.col("post_id").between(lowest, highest))
+            fresh = fresh.join(seen.select("post_id"), "post_id", "left_anti")
+        fresh = self.parts.write("posts", batch_id, fresh.sortWithinPartitions("post_id")).drop(BATCH)
         if self.model is not None and self.lexicon is not None:
             self._score(fresh, batch_id)
         if self.mood_windows or self.trending_windows:
@@ -124,8 +137,7 @@ class FeedBatchHandler:
         clock = batch.agg(F.max("ingested_at").alias("clock"))
         self.parts.write("clock", batch_id, clock)
         if self.mood_windows:
-            scored = self.parts.read("scored")
-            scored = scored.filter(F.col(BATCH) == batch_id).select("post_id", "polarity")
+            scored = self.parts.read_part("scored", batch_id).select("post_id", "polarity")
             hourly = located.join(scored, "post_id").withColumn("window_start", utc_hour(F.col("created_at")))
             partial = hourly.groupBy("window_start", "place").agg(
                 F.count(F.lit(1)).alias("n_posts"),
@@ -147,38 +159,46 @@ class FeedBatchHandler:
                 .agg(F.count(F.lit(1)).alias("n_posts"))
             )
             self.parts.write("trend_partials", batch_id, partial)
-        self._emit_final(batch_id, final_all=False)
+        self._emit_settled(batch_id)
 
-    def _emit_final(self, batch_id: int, final_all: bool) -> None:
-        """Emit windows that can no longer change: on-time posts arrive within two hours of being written, so
-        a window is final once the feed's clock passes its end plus two hours (or when the feed has ended).
+    def _emit_settled(self, batch_id: int) -> None:
+        """Emit the windows that this batch settles or changes.
 
-        Clocks only grow, so each window becomes final in exactly one batch: the first whose clock reaches its
-        end plus two hours. A batch therefore emits the windows starting in ``(previous clock - 3h, clock - 3h]``;
-        that range filter reaches the Parquet scan of the partials, and nothing emitted before is reread.
+        On-time posts arrive within two hours of being written, so a window settles once the feed's clock (the latest
+        ``ingested_at`` seen) passes its end plus two hours. Clocks only grow, so a batch settles the windows starting
+        in ``(previous clock - 3h, clock - 3h]``; that range reaches the Parquet scan of the partials.
         """
-        settle = F.expr("INTERVAL 3 HOURS")
-        bounds = self.parts.read("clock").agg(
-            (F.max("clock") - settle).alias("upto"),
-            (F.max(F.when(F.col(BATCH) < batch_id, F.col("clock"))) - settle).alias("after"),
-        ).first()
-        upto = None if final_all else bounds["upto"]
+        clocks = self.parts.read("clock").filter(F.col(BATCH) <= batch_id)
+        settled = F.col("clock") - F.expr("INTERVAL 3 HOURS")
+        before, upto = clocks.agg(F.max(F.when(F.col(BATCH) < batch_id, settled)), F.max(settled)).first()
+        if upto is None:
+            return
+        for partials_name, out_name, finish in self._window_tables():
+            partials = self.parts.read(partials_name).filter(F.col(BATCH) <= batch_id)
+            ready = partials.filter(F.col("window_start") <= F.lit(upto))
+            if before is not None:
+                ready = ready.filter(F.col("window_start") > F.lit(before))
+                changed = self._changed_windows(partials, partials_name, batch_id, before)
+                ready = ready if changed is None else ready.unionByName(changed)
+            self.parts.write(out_name, batch_id, finish(ready.drop(BATCH)))
+
+    def _changed_windows(self, partials: DataFrame, name: str, batch_id: int, before) -> DataFrame | None:
+        """All partials of the windows emitted earlier to which this batch adds posts; None when there are none."""
+        touched = self.parts.read_part(name, batch_id).filter(F.col("window_start") <= F.lit(before))
+        first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
+            return None
+        keys = touched.select("window_start", "place").distinct()
+        in_range = F.col("window_start").between(F.lit(first), F.lit(last))
+        return partials.filter(in_range).join(keys, ["window_start", "place"], "left_semi").select(partials.columns)
+
+    def _window_tables(self):
+        tables = []
         if self.mood_windows:
-            self._emit("mood_partials", "mood_windows", batch_id, bounds["after"], upto, self._finish_mood)
+            tables.append(("mood_partials", "mood_windows", self._finish_mood))
         if self.trending_windows:
-            self._emit("trend_partials", "trend_windows", batch_id, bounds["after"], upto, self._finish_trend)
-
-    def _emit(self, partials_name, out_name, batch_id, after, upto, finish) -> None:
-        """Write the finished windows starting after ``after`` and up to ``upto`` (None: no bound)."""
-        partials = self.parts.read(partials_name)
-        if partials is None:
-            return
-        ready = partials
-        if after is not None:
-            ready = ready.filter(F.col("window_start") > F.lit(after))
-        if upto is not None:
-            ready = ready.filter(F.col("window_start") <= F.lit(upto))
-        self.parts.write(out_name, batch_id, finish(ready.drop(BATCH)))
+            tables.append(("trend_partials", "trend_windows", self._finish_trend))
+        return tables
 
     @staticmethod
     def _finish_mood(partials: DataFrame) -> DataFrame:
@@ -195,9 +215,20 @@ class FeedBatchHandler:
             .select("window_start", "place", F.col("rank").cast("int").alias("rank"), "topic", "n_posts")
         )
 
-    def flush(self, batch_id: int) -> None:
-        """After the feed has ended, emit every window not yet emitted (none can change any more)."""
-        self._emit_final(batch_id, final_all=True)
+    def flush(self) -> None:
+        """After the feed has ended, emit every window that has not settled yet.
+
+        The rows carry the last batch's id, so if the stream goes on later, its batches replace them.
+        """
+        clocks = self.parts.read("clock")
+        if clocks is None:
+            return
+        last, settled = clocks.agg(F.max(BATCH), F.max("clock") - F.expr("INTERVAL 3 HOURS")).first()
+        for partials_name, out_name, finish in self._window_tables():
+            rest = self.parts.read(partials_name)
+            if settled is not None:
+                rest = rest.filter(F.col("window_start") > F.lit(settled))
+            self.parts.write(out_name, last, finish(rest.drop(BATCH)), suffix="-end")
 
 
 def start_feed_stream(
@@ -213,3 +244,12 @@ def stream_result(parts: BatchParts, name: str) -> DataFrame | None:
     """The union of all parts of a stream output table, without the batch column."""
     df = parts.read(name)
     return None if df is None else df.drop(BATCH)
+
+
+def newest_windows(parts: BatchParts, name: str) -> DataFrame | None:
+    """The newest version of each emitted window and place."""
+    df = parts.read(name)
+    if df is None:
+        return None
+    newest = F.max(BATCH).over(Window.partitionBy("window_start", "place"))
+    return df.withColumn("_newest", newest).filter(F.col(BATCH) == F.col("_newest")).drop(BATCH, "_newest")

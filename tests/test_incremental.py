@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodscan.operators.incremental import AppendOnlyTable, VersionedTable, add_counts
 from moodscan.plans import streams
 from moodscan.sources.tables import POST_FEED
+from moodscan.streaming.feed import FeedBatchHandler, newest_windows
 
 
 def fresh_dir() -> str:
@@ -77,3 +78,64 @@ def test_stream_restart_keeps_first_delivery_once(spark):
     assert {r.post_id: (r.n, r.content) for r in rows} == {
         1: (1, "one"), 2: (1, "two"), 3: (1, "three"), 4: (1, "four")
     }
+
+
+PLACE_ROWS = [(1, "Norland", "NL", "country", None)]
+PLACE_SCHEMA = "place_id bigint, name string, country_code string, place_type string, parent_id bigint"
+
+
+def placed(post_id, minute, ingested_minute, content):
+    return (*feed_row(post_id, minute, ingested_minute, content)[:-1], "Norland")
+
+
+# Batch d2 moves the clock ten hours on, so the windows of d1 have settled by then.
+EARLY = [placed(1, 0, 1, "good #early"), placed(2, 5, 6, "good #early"), placed(5, 10, 200, "good #late")]
+LATER = [placed(3, 600, 601, "good #next"), placed(4, 0, 2, "good #early")]
+
+
+def window_inputs(spark):
+    places = spark.createDataFrame(PLACE_ROWS, PLACE_SCHEMA)
+    model = spark.createDataFrame([("word", "good", "JJ", 3)], "level string, key string, tag string, n bigint")
+    lexicon = spark.createDataFrame([("good", 1.0)], "term string, score double")
+    return places, model, lexicon
+
+
+def run_windows(spark, batches):
+    """Both window streams over the batches, one file each, handled one by one in the given order."""
+    places, model, lexicon = window_inputs(spark)
+    root = os.path.join(fresh_dir(), "windows")
+    handler = FeedBatchHandler(
+        spark, root, model=model, lexicon=lexicon, places=places, mood_windows=True, trending_windows=True
+    )
+    for i, rows in enumerate(batches):
+        handler(spark.createDataFrame(rows, POST_FEED), i)
+    handler.flush()
+    trends = {tuple(r) for r in newest_windows(handler.parts, "trend_windows").collect()}
+    moods = {tuple(r) for r in newest_windows(handler.parts, "mood_windows").select(
+        "window_start", "place", "n_posts", "excited_mass").collect()}
+    late = {r.post_id for r in handler.parts.read("late").collect()}
+    return trends, moods, late
+
+
+def test_windows_do_not_depend_on_arrival_order(spark):
+    trends, moods, late = run_windows(spark, [EARLY, LATER])
+    assert run_windows(spark, [LATER, EARLY]) == (trends, moods, late)
+    ten, twenty = dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 5, 20)
+    assert moods == {(ten, "Norland", 3, 3.0), (twenty, "Norland", 1, 1.0)}
+    assert late == {5}
+    starts = [dt.timedelta(minutes=15 * i) for i in range(4)]
+    assert trends == {(ten - s, "Norland", 1, "#early", 3) for s in starts} | {
+        (twenty - s, "Norland", 1, "#next", 1) for s in starts
+    }
+
+
+def test_window_stream_goes_on_after_a_stop(spark):
+    places, _, _ = window_inputs(spark)
+    source, root = os.path.join(fresh_dir(), "landing"), os.path.join(fresh_dir(), "trends")
+    land(spark, source, "d1", EARLY)
+    first = streams.trending_window_stream(spark, f"{source}/*", root, places)
+    assert {(r.topic, r.n_posts) for r in first.collect()} == {("#early", 2)}
+    land(spark, source, "d2", LATER)
+    again = streams.trending_window_stream(spark, f"{source}/*", root, places).collect()
+    assert {(r.topic, r.n_posts) for r in again} == {("#early", 3), ("#next", 1)}
+    assert len(again) == 8
