@@ -144,6 +144,9 @@ def usable_supplied(terms: DataFrame) -> DataFrame:
     return terms.filter(ok).select("term", "score")
 
 
+UNUSABLE_REASONS = ("empty_term", "no_score")
+
+
 def quarantine_supplied(terms: DataFrame) -> DataFrame:
     """Rows of a supplied lexicon that scoring cannot use or that look suspicious, one row per reason."""
     repeats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("_rows"))
@@ -151,7 +154,7 @@ def quarantine_supplied(terms: DataFrame) -> DataFrame:
     checks = [
         ("empty_term", F.col("term") == ""),
         ("no_score", score.isNull() | F.isnan(score)),
-        ("odd_score", score.isNotNull() & ~F.isnan(score) & ~score.isin(*LEVELS)),
+        ("odd_score", (F.abs(score) < float("inf")) & ~score.isin(*LEVELS)),
         ("padded", F.col("term") != F.trim(F.col("term"), F.lit(" \t\n\r\f\u000b"))),
         ("upper_case", F.col("term") != F.lower(F.col("term"))),
         ("repeated", F.col("_rows") > 1),

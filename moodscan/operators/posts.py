@@ -21,6 +21,8 @@ FEED_COLUMNS = [
     "place",
 ]
 
+POST_COLUMNS = [*FEED_COLUMNS, "date_label"]
+
 _LATE_MICROS = 3_600_000_000
 
 
@@ -49,10 +51,12 @@ def write_posts(posts: DataFrame, path: str) -> None:
     """Write the posts table partitioned by UTC created date.
 
     Only the dates present in ``posts`` are replaced, and each write commits atomically, so rerunning a write
-    after a stop leaves the same table without duplicate rows.
+    after a stop leaves the same table without duplicate rows. Rows are gathered by date first (a large date stays
+    split), so the number of files follows the data and not tasks times dates.
     """
     (
         posts.withColumn("created_date", utc_day(F.col("created_at")))
+        .hint("rebalance", F.col("created_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("created_date")
@@ -95,25 +99,30 @@ def duplicate_posts(feed: DataFrame) -> DataFrame:
 def feed_quality(feed: DataFrame, posts: DataFrame, matched_post_ids: DataFrame) -> DataFrame:
     """Daily counts of feed problems.
 
-    ``posts`` is the cleaned posts table and ``matched_post_ids`` the ids whose place matches a known place.
+    ``posts`` is the cleaned posts table and ``matched_post_ids`` the ids whose place matches a known place. Days are
+    those of the delivered rows: a post redelivered with another ``created_at`` counts on both days, each time with the
+    properties of its cleaned row.
     """
-    raw = feed.groupBy(utc_day(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    flagged = posts.join(matched_post_ids.withColumn("_matched", F.lit(True)), "post_id", "left")
+    delivered = feed.groupBy("post_id", utc_day(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = delivered.join(posts, "post_id").join(
+        matched_post_ids.withColumn("_matched", F.lit(True)), "post_id", "left"
+    )
     late = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("created_at"))) > _LATE_MICROS
-    per_day = flagged.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
+    per_day = flagged.groupBy("day").agg(
+        F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(late, 1)).alias("late"),
         F.count(F.when(is_blank(F.col("content")), 1)).alias("no_text"),
         F.count(F.when(F.col("is_repost").isNull(), 1)).alias("no_flag"),
         F.count(F.when(F.col("place").isNotNull() & F.col("_matched").isNull(), 1)).alias("unmatched_place"),
     )
-    return raw.join(per_day, "day", "left").select(
+    return per_day.select(
         "day",
         "rows",
-        F.coalesce("posts", F.lit(0)).alias("posts"),
-        (F.col("rows") - F.coalesce("posts", F.lit(0))).alias("redelivered"),
-        F.coalesce("late", F.lit(0)).alias("late"),
-        F.coalesce("no_text", F.lit(0)).alias("no_text"),
-        F.coalesce("no_flag", F.lit(0)).alias("no_flag"),
-        F.coalesce("unmatched_place", F.lit(0)).alias("unmatched_place"),
+        "posts",
+        (F.col("rows") - F.col("posts")).alias("redelivered"),
+        "late",
+        "no_text",
+        "no_flag",
+        "unmatched_place",
     )

@@ -7,8 +7,9 @@ its page size (default 100).
 
 Scale design
 ------------
-* Matching runs once per *distinct query*, not per request: query tokens are joined to the distinct token sets
-  of posts (the query side is broadcast when its checked size allows), then counted per (query, post).
+* Matching runs once per *distinct query*, not per request. Each query meets the posts on its rarest token only and
+  its other tokens are tested on the same row, so the join makes few more rows than there are matches and nothing is
+  counted afterwards (the query side is broadcast when its checked size allows).
 * Requests never join against all matches of their query. All matches and requests of a query are placed on one
   ordered time line, and every event gets its running totals from two bounded steps: per-hour bucket offsets (a
   window over at most one row per query-hour) plus a running sum inside the bucket (a window over one hour of
@@ -35,10 +36,12 @@ from moodscan.sources import store
 DEFAULT_PAGE = 100
 MIN_QUERY_CHARS = 3
 POSITION_BLOCK = 128
+RARITY_SAMPLE = 0.01
 
 
-def query_guard(requests: DataFrame) -> DataFrame:
-    """``(request_id, query_ok, tokens, page)`` for each request; tokens keep order and repeats."""
+def query_guard(requests: DataFrame, *carried: str) -> DataFrame:
+    """``(request_id, query_ok, tokens, page)`` for each request, then the ``carried`` columns of the request; tokens
+    keep order and repeats."""
     tokens = F.coalesce(token_array(F.col("query_text")), F.array().cast("array<string>"))
     ok = (
         F.col("query_text").isNotNull()
@@ -50,6 +53,7 @@ def query_guard(requests: DataFrame) -> DataFrame:
         F.coalesce(ok, F.lit(False)).alias("query_ok"),
         tokens.alias("tokens"),
         F.coalesce(F.col("max_posts"), F.lit(DEFAULT_PAGE)).cast("int").alias("page"),
+        *carried,
     )
 
 
@@ -60,8 +64,7 @@ def query_key(tokens: Column) -> Column:
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Accepted requests with their query key, time, page and excluded words."""
-    guarded = query_guard(requests).join(requests.select("request_id", "requested_at", "query_text"), "request_id")
-    return guarded.filter("query_ok").select(
+    return query_guard(requests, "requested_at", "query_text").filter("query_ok").select(
         "request_id",
         "requested_at",
         "page",
@@ -72,28 +75,36 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 
 
 def original_token_sets(posts: DataFrame) -> DataFrame:
-    """``(post_id, created_at, token)`` for each distinct token of each original post (no shuffle)."""
+    """``(post_id, created_at, post_tokens)``: the distinct tokens of each original post."""
     return posts.filter(~is_repost(F.col("is_repost"), F.col("content"))).select(
-        "post_id", "created_at", F.explode(F.array_distinct(token_array(F.col("content")))).alias("token")
+        "post_id", "created_at", F.array_distinct(token_array(F.col("content"))).alias("post_tokens")
     )
 
 
+def with_rarest_token(queries: DataFrame, posts: DataFrame) -> DataFrame:
+    """``queries`` with ``token``: the token of each query that the fewest posts seem to hold.
+
+    How often tokens occur is estimated from a hundredth of the posts. The estimate only chooses the token to join on;
+    any choice gives the same matches. Ties go to the longest token.
+    """
+    sample = original_token_sets(posts.sample(fraction=RARITY_SAMPLE, seed=1))
+    seen = sample.select(F.explode("post_tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("_seen"))
+    each = queries.select("query", "tokens", F.explode("tokens").alias("token")).join(seen, "token", "left")
+    rank = F.struct(F.coalesce("_seen", F.lit(0)), -F.length("token"), "token")
+    return each.groupBy("query", "tokens").agg(F.min_by("token", rank).alias("token"))
+
+
 def match_queries(posts: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query, post_id, created_at)`` for every original post containing all tokens of a query.
 
     ``queries`` holds ``(query, tokens)``; duplicates are removed here so each query is matched once.
     """
-    query_tokens = (
-        queries.select("query", F.explode(F.array_distinct("tokens")).alias("token"))
-        .distinct()
-        .withColumn("n_tokens", F.size(F.split("query", " ")))
-    )
+    distinct = queries.select("query", F.array_sort(F.array_distinct("tokens")).alias("tokens")).distinct()
     return (
         original_token_sets(posts)
-        .join(small_side(query_tokens), "token")
-        .groupBy("query", "post_id", "created_at", "n_tokens")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .filter(F.col("_hits") == F.col("n_tokens"))
+        .select("*", F.explode("post_tokens").alias("token"))
+        .join(small_side(with_rarest_token(distinct, posts)), "token")
+        .filter(F.size(F.array_except("tokens", "post_tokens")) == 0)
         .select("query", "post_id", "created_at")
     )
 
@@ -285,7 +296,7 @@ def keyword_mood_daily(posts: DataFrame, requests: DataFrame, polarity: DataFram
 
 def request_stats(requests: DataFrame) -> DataFrame:
     """Daily load: requests, rejected requests, distinct sessions and the most asked accepted query."""
-    guarded = query_guard(requests).join(requests.select("request_id", "requested_at", "session_id"), "request_id")
+    guarded = query_guard(requests, "requested_at", "session_id")
     day = utc_day(F.col("requested_at")).alias("day")
     totals = guarded.groupBy(day).agg(
         F.count(F.lit(1)).alias("n_requests"),

@@ -6,6 +6,8 @@ nothing is collected to the driver except checked sizes of small dimension table
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,12 @@ from moodscan.operators import tagging as tg
 from moodscan.plans.workload import Workload
 from moodscan.sources import lexicon_text, store
 
-POST_COLUMNS = po.FEED_COLUMNS + ["date_label"]
-
 # Posts -----------------------------------------------------------------------------------------------------
 
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts table, written partitioned by created date and read back."""
-    w = Workload(spark, tables_dir)
-    path = f"{w.run_dir}/posts"
-    po.write_posts(w.posts, path)
-    return spark.read.parquet(path).select(*POST_COLUMNS)
+    return Workload(spark, tables_dir).posts
 
 
 def original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,15 +117,11 @@ def sense_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the lexicon, quarantine malformed lines and publish the lexicon as sorted text parts.
-
-    Returns the lexicon as read back from the published text.
-    """
+    """Build the lexicon, quarantine malformed lines and publish the lexicon as sorted text parts."""
     w = Workload(spark, tables_dir)
     store.save(lex.quarantine_sense_lines(w.sense_lines), f"{w.run_dir}/sense_quarantine")
-    path = f"{w.run_dir}/lexicon_text"
-    lexicon_text.write_lexicon_text(w.lexicon, path)
-    return lexicon_text.read_lexicon_text(spark, path).select("term", "score")
+    lexicon_text.write_lexicon_text(w.lexicon, f"{w.run_dir}/lexicon_text")
+    return w.lexicon.select("term", "score")
 
 
 def lexicon_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +138,8 @@ def lexicon_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable supplied lexicon (stored for scoring); unusable rows are stored as a quarantine table."""
     w = Workload(spark, tables_dir)
-    store.save(lex.quarantine_supplied(w.table("lexicon_terms")), f"{w.run_dir}/supplied_quarantine")
+    unusable = lex.quarantine_supplied(w.table("lexicon_terms")).filter(F.col("reason").isin(*lex.UNUSABLE_REASONS))
+    store.save(unusable, f"{w.run_dir}/supplied_quarantine")
     return w.supplied_lexicon
 
 
@@ -348,6 +342,11 @@ def posts_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.search_posts(w.posts, w.requests)
 
 
+def posts_of(hits: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts that some search found: only these are tokenised and scored for a report."""
+    return posts.join(hits.select("post_id").distinct(), "post_id", "left_semi")
+
+
 def write_report(w: Workload) -> tuple[str, str]:
     """Run every search request, score its hits and write the detail and summary tables side by side.
 
@@ -356,8 +355,9 @@ def write_report(w: Workload) -> tuple[str, str]:
     """
     root = f"{w.run_dir}/report"
     hits = store.save(se.search_hits(w.posts, w.requests), f"{root}/hits")
-    polarity = store.save(w.polarity, f"{root}/polarity")
-    detail = se.report_rows(hits, sc.score_posts(w.posts, polarity))
+    found = posts_of(hits, w.posts)
+    polarity = store.save(sc.post_polarity(w.term_scores_of(found, w.lexicon)), f"{root}/polarity")
+    detail = se.report_rows(hits, sc.score_posts(found, polarity))
     detail.write.mode("errorifexists").parquet(f"{root}/detail")
     se.sentiment_report(w.requests, hits, polarity).write.mode("errorifexists").parquet(f"{root}/summary")
     return f"{root}/detail", f"{root}/summary"
@@ -391,7 +391,27 @@ def search_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_posts_excluding(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
-    return se.score_hits_excluding(se.search_hits(w.posts, w.requests), w.requests, w.term_scores)
+    hits = store.save(se.search_hits(w.posts, w.requests), f"{w.run_dir}/hits")
+    return se.score_hits_excluding(hits, w.requests, w.term_scores_of(posts_of(hits, w.posts), w.lexicon))
+
+
+def keyword_report(
+    spark: SparkSession, tables_dir: str, text: str, excluded: Sequence[str] = (), max_posts: int | None = None
+) -> DataFrame:
+    """The mood summary of one search for ``text`` over all posts, in one row.
+
+    Adjectives among the ``excluded`` terms do not count towards a post's polarity.
+    """
+    w = Workload(spark, tables_dir)
+    request = spark.range(1).select(
+        F.col("id").alias("request_id"),
+        w.posts.agg(F.max("created_at")).scalar().alias("requested_at"),
+        F.lit(text).alias("query_text"),
+        F.lit(max_posts).cast("int").alias("max_posts"),
+    )
+    hits = store.save(se.search_hits(w.posts, request), f"{w.run_dir}/hits")
+    scores = w.term_scores_of(posts_of(hits, w.posts), w.lexicon).filter(~F.col("term").isin(*excluded))
+    return se.sentiment_report(request, hits, sc.post_polarity(scores))
 
 
 # Approximate summaries -------------------------------------------------------------------------------------

@@ -179,7 +179,7 @@ LEXICON_LOAD_QUARANTINE = BASE + """SELECT term, score, reason FROM (
   SELECT t.term, t.score, r.n,
     [CASE WHEN t.term = '' THEN 'empty_term' END,
      CASE WHEN t.score IS NULL OR isnan(t.score) THEN 'no_score' END,
-     CASE WHEN t.score IS NOT NULL AND NOT isnan(t.score) AND t.score NOT IN (-1, -0.5, 0.5, 1) THEN 'odd_score' END,
+     CASE WHEN isfinite(t.score) AND t.score NOT IN (-1, -0.5, 0.5, 1) THEN 'odd_score' END,
      CASE WHEN t.term <> trim(t.term, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) THEN 'padded' END,
      CASE WHEN t.term <> lower(t.term) THEN 'upper_case' END,
      CASE WHEN r.n > 1 THEN 'repeated' END] AS reasons
@@ -283,16 +283,14 @@ REPOST_AMPLIFICATION = BASE + """SELECT r.post_id, r.n_reposts, r.first_repost_a
 FROM (SELECT repost_of AS post_id, count(DISTINCT post_id) AS n_reposts, min(created_at) AS first_repost_at FROM posts
       WHERE repost_of IS NOT NULL GROUP BY repost_of) r
 LEFT JOIN posts p USING (post_id) LEFT JOIN polarity s ON s.post_id = r.post_id"""
-FEED_QUALITY_REPORT = BASE + f"""SELECT r.day, r.rows, coalesce(d.posts, 0) AS posts, r.rows - coalesce(d.posts, 0) AS redelivered,
-  coalesce(d.late, 0) AS late, coalesce(d.no_text, 0) AS no_text, coalesce(d.no_flag, 0) AS no_flag,
-  coalesce(d.unmatched_place, 0) AS unmatched_place
-FROM (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows FROM post_feed GROUP BY ALL) r
-LEFT JOIN (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
-  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(created_at) > 3600000000) AS late,
-  count(*) FILTER (WHERE content IS NULL OR regexp_matches(content, {_BLANK})) AS no_text,
-  count(*) FILTER (WHERE is_repost IS NULL) AS no_flag,
-  count(*) FILTER (WHERE place IS NOT NULL AND post_id NOT IN (SELECT post_id FROM matches_places)) AS unmatched_place
-  FROM posts GROUP BY ALL) d USING (day)"""
+FEED_QUALITY_REPORT = BASE + f"""SELECT CAST(f.created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+  count(DISTINCT post_id) AS posts, count(*) - count(DISTINCT post_id) AS redelivered,
+  count(DISTINCT post_id) FILTER (WHERE epoch_us(p.ingested_at) - epoch_us(p.created_at) > 3600000000) AS late,
+  count(DISTINCT post_id) FILTER (WHERE p.content IS NULL OR regexp_matches(p.content, {_BLANK})) AS no_text,
+  count(DISTINCT post_id) FILTER (WHERE p.is_repost IS NULL) AS no_flag,
+  count(DISTINCT post_id) FILTER (WHERE p.place IS NOT NULL AND post_id NOT IN (SELECT post_id FROM matches_places))
+    AS unmatched_place
+FROM post_feed f JOIN posts p USING (post_id) GROUP BY ALL"""
 QUERY_GUARD = BASE + "SELECT request_id, query_ok, tokens, page FROM guard"
 POSTS_SEARCH = BASE + """SELECT request_id, rank, post_id, created_at,
   strftime(created_at AT TIME ZONE 'UTC', '%b-%-d') AS date_label FROM hits"""

@@ -1,9 +1,9 @@
 """Shared inputs and derived tables of one run over a folder of input tables.
 
-Derived tables are built lazily. The lexicon and the tag model, which every scoring job joins against, are
-written once per Spark application and input folder to the shared store and read back by every later job, as a
-scoring service reads a lexicon published by its build job; storing them cuts their lineage and gives Spark exact
-sizes, and their broadcast is decided from checked row counts.
+Derived tables are built lazily. The clean posts table, the lexicon and the tag model, which most jobs read, are
+written once per Spark application and version of their input table to the shared store and read back by every later
+job, as a scoring service reads a lexicon published by its build job; storing them cuts their lineage and gives Spark
+exact sizes, and their broadcast is decided from checked row counts.
 """
 
 from __future__ import annotations
@@ -21,11 +21,10 @@ from moodscan.operators import tagging as tg
 from moodscan.operators.mood import post_moods
 from moodscan.operators.sizing import small_side
 from moodscan.sources import store
-from moodscan.sources.tables import read_table
+from moodscan.sources.tables import read_table, table_path
 
 
-# Stored derived tables of this process: (application id, tables folder, table name) -> stored path. Input tables
-# are treated as unchanged while a Spark application runs, so each derived table is built once per application.
+# Stored derived tables of this process: (application id, table name, input version) -> stored path.
 _DERIVED: dict[tuple[str, str, str], str] = {}
 
 
@@ -43,12 +42,14 @@ class Workload:
     def run_dir(self) -> str:
         return store.new_run_dir(self.spark, "run")
 
-    def derived(self, name: str, build) -> DataFrame:
-        """A derived table built once per application and folder, stored, and read back on later uses."""
-        key = (self.spark.sparkContext.applicationId, self.tables_dir, name)
+    def derived(self, name: str, source: str, write) -> DataFrame:
+        """A table derived from the input table ``source``: ``write(path)`` stores it once for each version of the input."""
+        version = store.files_version(self.spark, table_path(self.tables_dir, source))
+        key = (self.spark.sparkContext.applicationId, name, version)
         if key not in _DERIVED:
-            store.save(build(), f"{self.run_dir}/{name}")
-            _DERIVED[key] = f"{self.run_dir}/{name}"
+            path = f"{self.run_dir}/{name}"
+            write(path)
+            _DERIVED[key] = path
         return self.spark.read.parquet(_DERIVED[key])
 
     # Inputs ------------------------------------------------------------------------------------------------
@@ -59,7 +60,9 @@ class Workload:
 
     @cached_property
     def posts(self) -> DataFrame:
-        return po.ingest_posts(self.feed)
+        """The clean posts table, stored partitioned by created date."""
+        stored = self.derived("posts", "post_feed", lambda path: po.write_posts(po.ingest_posts(self.feed), path))
+        return stored.select(*po.POST_COLUMNS)
 
     @cached_property
     def originals(self) -> DataFrame:
@@ -90,17 +93,27 @@ class Workload:
     @cached_property
     def lexicon(self) -> DataFrame:
         """The built lexicon, stored once and broadcast when its checked size allows."""
-        return small_side(self.derived("lexicon", lambda: lex.build_lexicon(self.sense_lines)))
+        return small_side(
+            self.derived("lexicon", "sense_lines", lambda path: store.save(lex.build_lexicon(self.sense_lines), path))
+        )
 
     @cached_property
     def supplied_lexicon(self) -> DataFrame:
         """The usable rows of the user-supplied lexicon, stored for scoring."""
-        return small_side(self.derived("supplied_lexicon", lambda: lex.usable_supplied(self.table("lexicon_terms"))))
+        return small_side(
+            self.derived(
+                "supplied_lexicon",
+                "lexicon_terms",
+                lambda path: store.save(lex.usable_supplied(self.table("lexicon_terms")), path),
+            )
+        )
 
     @cached_property
     def model(self) -> DataFrame:
         """The counted tag model, stored as a table for the tagging joins."""
-        return self.derived("tag_model", lambda: tg.fit_tag_model(self.lines))
+        return self.derived(
+            "tag_model", "tagged_lines", lambda path: store.save(tg.fit_tag_model(self.lines), path)
+        )
 
     @cached_property
     def small_model_levels(self) -> set[str]:
@@ -124,8 +137,13 @@ class Workload:
 
     @cached_property
     def term_scores(self) -> DataFrame:
+        """Matched adjective occurrences of all posts."""
+        return self.term_scores_of(self.posts, self.lexicon)
+
+    def term_scores_of(self, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         """Matched adjective occurrences; only tokens that are lexicon terms go through the tagger."""
-        return sc.lexicon_term_scores(self.tokens, self.model, self.lexicon, small_levels=self.small_model_levels)
+        tokens = sc.tokens_with_context(posts)
+        return sc.lexicon_term_scores(tokens, self.model, lexicon, small_levels=self.small_model_levels)
 
     @cached_property
     def polarity(self) -> DataFrame:
@@ -141,7 +159,7 @@ class Workload:
 
     def polarity_with(self, lexicon: DataFrame) -> DataFrame:
         """Per-post polarity against another lexicon (every lexicon row counts)."""
-        return sc.post_polarity(sc.term_scores(self.adjectives, lexicon))
+        return sc.post_polarity(self.term_scores_of(self.posts, lexicon))
 
     # Places --------------------------------------------------------------------------------------------------
 

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +36,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/moodscan/{label}-{uuid.uuid4().hex}"
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file below ``path`` is added, removed or replaced (contents are not read)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    )
+    count, total = files.agg(F.count("file"), F.sum("file")).first()
+    return f"{path}:{count}:{total}"
+
+
 def save(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a parquet table and return a DataFrame reading it back (lineage is cut here)."""
     writer = df.write.mode(mode)
