@@ -1,11 +1,8 @@
 """Approximate summaries with stated error bounds, for feeds too large for exact distinct counts.
 
-* Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``): a fixed-size, mergeable
-  aggregation buffer, combined map-side, so no (group, id) pairs are shuffled for large groups. Groups whose
-  estimate is small are recounted exactly, which makes small counts exact and costs at most the threshold in
-  pairs per group.
-* Trending topics use *sketch, then verify*: sketches rank all (place, topic) pairs, a margin keeps every topic
-  that could be in the true top ten, and only those candidates are counted exactly.
+* Distinct counts use theta sketches: mergeable and combined map-side, so no (group, id) pairs are shuffled. A sketch
+  holds every distinct id until it is full, so groups below its size are counted exactly, and one pass serves all groups.
+* Trending topics rank the same sketched counts.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per group) whose results are observed values
   with rank error at most ``1 / accuracy``.
 * Sampled shares use independent Bernoulli sampling of rows.
@@ -17,60 +14,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscan.operators.mood import mass_columns, positive_percent, share_columns
-from moodscan.operators.sizing import small_side
 
-# Relative standard deviation of distinct-count sketches; a 5% bound is five standard deviations.
-SKETCH_RSD = 0.01
-# Estimates below this are recounted exactly; far above 100, so true counts under 100 are always recounted.
-EXACT_BELOW = 400
-# Candidate margin for approximate top-k: keep topics whose estimate reaches this share of the k-th estimate.
-CANDIDATE_SHARE = 0.85
+# Binary logarithm of the ids that a sketch holds: exact up to there, then a relative standard deviation of
+# 1 / sqrt(2 ** n). That is 0.8% for authors (stated bound 5%) and 0.4% for topics (stated bound 2%).
+AUTHOR_SKETCH = 14
+TOPIC_SKETCH = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_count_hybrid(pairs: DataFrame, group: list[str], item: str, name: str) -> DataFrame:
-    """Per group, the number of distinct ``item`` values: exact for small groups, sketched for large ones."""
-    sketch = pairs.groupBy(*group).agg(F.approx_count_distinct(item, SKETCH_RSD).alias("_estimate"))
-    small = sketch.filter(F.col("_estimate") < EXACT_BELOW).select(*group)
-    exact = (
-        pairs.join(small, group, "left_semi")
-        .select(*group, item)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, group, "left").select(
-        *group, F.coalesce("_exact", "_estimate").cast("bigint").alias(name)
-    )
+def approx_distinct(pairs: DataFrame, group: list[str], item: str, name: str, size: int = AUTHOR_SKETCH) -> DataFrame:
+    """Per group, the number of distinct ``item`` values, exact for up to ``2 ** size`` of them."""
+    sketch = F.theta_sketch_agg(item, size)
+    return pairs.groupBy(*group).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
-def approx_top_topics(post_topics: DataFrame, k: int = 10, group: str = "place") -> DataFrame:
-    """Top-k topics per group by distinct posts: sketched ranking, exact counts for the candidates."""
-    estimates = post_topics.groupBy(group, "topic").agg(
-        F.approx_count_distinct("post_id", SKETCH_RSD).alias("_estimate")
-    )
-    by_estimate = Window.partitionBy(group).orderBy(F.col("_estimate").desc(), F.col("topic"))
-    kth = (
-        estimates.withColumn("_r", F.row_number().over(by_estimate))
-        .filter(F.col("_r") <= k)
-        .groupBy(group)
-        .agg(F.min("_estimate").alias("_kth"))
-    )
-    candidates = (
-        estimates.join(kth, group)
-        .filter(F.col("_estimate") >= F.col("_kth") * CANDIDATE_SHARE)
-        .select(group, "topic")
-    )
-    exact = (
-        post_topics.join(small_side(candidates), [group, "topic"], "left_semi")
-        .select(group, "topic", "post_id")
-        .distinct()
-        .groupBy(group, "topic")
-        .agg(F.count(F.lit(1)).alias("n_posts"))
-    )
+def approx_top_topics(
+    post_topics: DataFrame, k: int = 10, group: str = "place", size: int = TOPIC_SKETCH
+) -> DataFrame:
+    """Top-k topics per group by the sketched number of distinct posts."""
     order = Window.partitionBy(group).orderBy(F.col("n_posts").desc(), F.col("topic"))
     return (
-        exact.withColumn("rank", F.row_number().over(order))
+        approx_distinct(post_topics, [group, "topic"], "post_id", "n_posts", size)
+        .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
         .select(group, "topic", "n_posts", F.col("rank").cast("int").alias("rank"))
     )

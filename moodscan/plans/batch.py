@@ -425,7 +425,7 @@ def approx_trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_authors_by_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     pairs = an.distinct_token_sets(w.posts, "#", "hashtag").join(w.posts.select("post_id", "author_id"), "post_id")
-    return ap.distinct_count_hybrid(pairs, ["hashtag"], "author_id", "n_authors")
+    return ap.approx_distinct(pairs, ["hashtag"], "author_id", "n_authors")
 
 
 def approx_polarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

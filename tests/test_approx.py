@@ -55,7 +55,7 @@ def test_distinct_authors_bounds(spark, tables):
 
 def test_distinct_count_of_large_groups(spark):
     pairs = spark.range(0, 30000).select((F.col("id") % 3).alias("g"), (F.col("id") % 9000).alias("item"))
-    got = {r.g: r.n for r in ap.distinct_count_hybrid(pairs, ["g"], "item", "n").collect()}
+    got = {r.g: r.n for r in ap.approx_distinct(pairs, ["g"], "item", "n", size=11).collect()}
     assert all(abs(n - 3000) <= 150 for n in got.values()) and len(got) == 3
 
 
