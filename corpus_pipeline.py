@@ -18,6 +18,9 @@ from moodscan.llm.toxicity import toxicity
 from moodscan.sources import store
 from moodscan.sources.tables import table_path
 
+# Words that packing remembers in each Python worker: few, since executors still hold memory of the stages before.
+PACKING_REMEMBERS = 300_000
+
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "labels"))
@@ -50,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Training sequences of token ids."""
-    return pack(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    return pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), remembered_pieces=PACKING_REMEMBERS)
 
 
 STAGES = [

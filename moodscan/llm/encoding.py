@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-# Pieces kept by each Python worker: about 250 MB.
+# Pieces kept by each Python worker unless a caller sets fewer: about 250 MB.
 REMEMBERED_PIECES = 1_000_000
 
 _WIDE_GAP = re.compile(r" \s")
@@ -22,7 +22,7 @@ _ENDINGS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @lru_cache(maxsize=4)
-def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
+def text_encoder(tokenizer_file: str, remembered_pieces: int = REMEMBERED_PIECES) -> Callable[[str], bytes]:
     """Function from a text to its ids as little-endian unsigned 32-bit integers, without added special tokens."""
     from tokenizers import Tokenizer
 
@@ -34,7 +34,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     # How the tokenizer writes the blank before a word: plain lower-case letters need no other preparation.
     opening = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
 
-    @lru_cache(maxsize=REMEMBERED_PIECES)
+    @lru_cache(maxsize=remembered_pieces)
     def following(piece: str) -> bytes:
         word = piece.rstrip(_ENDINGS)
         if word and word != piece and word[-1].isalpha() and "<|" not in piece:

@@ -12,16 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodscan.llm.encoding import text_encoder
+from moodscan.llm.encoding import REMEMBERED_PIECES, text_encoder
 
 
-def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
+def token_ids(text: Column, tokenizer_file: str, end_id: int, remembered_pieces: int = REMEMBERED_PIECES) -> Column:
     """Ids of a whole text and the closing ``end_id``, as little-endian unsigned 32-bit integers; null is empty."""
     closing = np.array([end_id], dtype="<u4").tobytes()
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = text_encoder(tokenizer_file)
+        ids = text_encoder(tokenizer_file, remembered_pieces)
         return pa.array([ids(text.as_py() or "") + closing for text in texts], pa.binary())
 
     return encode(text)
@@ -43,17 +43,24 @@ def binary_pieces(n: Column, longest: int) -> Column:
     return F.concat(full, rest)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(
+    docs: DataFrame,
+    tokenizer_file: str,
+    sequence_tokens: int = 2048,
+    end_id: int = 1,
+    remembered_pieces: int = REMEMBERED_PIECES,
+) -> DataFrame:
     """One row per piece of ``docs`` (``doc_id``, ``text``), each a training sequence of its own.
 
     ``sequence_tokens`` must be a power of two. Columns: ``doc_id``, ``start`` and ``length`` of the piece within its
     document, its ``ids`` as little-endian unsigned 32-bit integers, the document's ``doc_tokens``, the unique
     ``sequence_id`` and the piece's ``offset`` in that sequence, always 0. The length is the bucket. An empty or null
-    text still has its closing id; repeated documents are packed each time.
+    text still has its closing id; repeated documents are packed each time. Each Python worker remembers the ids of
+    ``remembered_pieces`` words (about 250 bytes each); fewer need less memory and more time.
     """
     if sequence_tokens & (sequence_tokens - 1) or sequence_tokens < 2:
         raise ValueError("sequence_tokens must be a power of two")
-    tokens = docs.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id).alias("document"))
+    tokens = docs.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id, remembered_pieces).alias("document"))
     n = F.floor(F.octet_length("document") / 4)
     pieces = F.transform(
         binary_pieces(n, sequence_tokens),
