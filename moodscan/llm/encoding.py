@@ -1,8 +1,8 @@
 """Token ids of whole texts from a public tokenizer file, remembering the ids of repeated words.
 
 A blank that has no other white space after it always opens a new word for the tokenizers used here, so the pieces
-between blanks have the same ids alone as in their text, and so have a word and the punctuation that ends it. Texts
-with other runs of white space are encoded whole.
+between blanks have the same ids alone as in their text, and so have the runs of letters and of other characters within
+a piece. Texts with other runs of white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ import numpy as np
 REMEMBERED_PIECES = 1_000_000
 
 _WIDE_GAP = re.compile(r" \s")
-# ASCII punctuation but the apostrophe, which the tokenizers join with letters after it.
-_ENDINGS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Latin letters that the tokenizers take one by one: all up to U+024F but the dotted capital I, whose lower case is two.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+_RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
+# Pieces whose runs can be encoded one by one: no apostrophe, which the tokenizers join with letters after it, no "<",
+# which may open a special token, and no double line break.
+_SEPARABLE = re.compile(f"(?:[{_LETTERS}!-&(-;=-~]|\n(?!\n))+")
 
 
 @lru_cache(maxsize=4)
@@ -31,19 +36,31 @@ def text_encoder(tokenizer_file: str, remembered_pieces: int = REMEMBERED_PIECES
     def encode_whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    # How the tokenizer writes the blank before a word: plain lower-case letters need no other preparation.
+    # How the tokenizer writes the blank before a word, and each letter.
     opening = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    letters = {
+        code: tokenizer.pre_tokenizer.pre_tokenize_str(normal(chr(code)))[0][0]
+        for code in range(0x250)
+        if _WORD.match(chr(code))
+    }
+
+    def encode_run(run: str, before: str) -> bytes:
+        if _WORD.fullmatch(run):
+            word = (opening if before else "") + run.translate(letters)
+            return np.array([token.id for token in tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+        return encode_whole(before + run)
 
     @lru_cache(maxsize=remembered_pieces)
     def following(piece: str) -> bytes:
-        word = piece.rstrip(_ENDINGS)
-        if word and word != piece and word[-1].isalpha() and "<|" not in piece:
-            return following(word) + encode_ending(piece[len(word) :])
-        if piece.isascii() and piece.isalpha() and piece.islower():
-            return np.array([token.id for token in tokenizer.model.tokenize(opening + piece)], dtype="<u4").tobytes()
-        return encode_whole(" " + piece)
-
-    encode_ending = lru_cache(maxsize=10_000)(encode_whole)
+        if not _SEPARABLE.fullmatch(piece):
+            return encode_whole(" " + piece)
+        first, *rest = _RUNS.findall(piece)
+        return (following(first) if rest else encode_run(first, " ")) + b"".join(map(inner, rest))
+
+    @lru_cache(maxsize=remembered_pieces // 10)
+    def inner(run: str) -> bytes:
+        return encode_run(run, "")
 
     def encode(text: str) -> bytes:
         if _WIDE_GAP.search(text):
