@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscan.functions.text import split_white_space, suffix
-from moodscan.operators.sizing import BROADCAST_ROW_LIMIT, small_side
+from moodscan.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, small_side
 
 LEVEL_ORDER = ("prev_word", "word_next", "word", "suffix3", "suffix2")
 PAIR_LEVELS = ("prev_word", "word_next")
@@ -145,9 +145,10 @@ def fit_tag_model(lines: DataFrame) -> DataFrame:
 
 
 def broadcastable_levels(model: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> set[str]:
-    """Model levels small enough to broadcast, from one job that counts rows per level (five numbers)."""
-    sizes = model.groupBy("level").count().collect()
-    return {row["level"] for row in sizes if row["count"] <= max_rows}
+    """Model levels small enough to broadcast, from one job that counts rows and bytes per level (ten numbers)."""
+    width = F.octet_length("key") + F.octet_length("tag")
+    sizes = model.groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).collect()
+    return {row["level"] for row in sizes if row["n"] <= max_rows and row["bytes"] <= BROADCAST_BYTE_LIMIT}
 
 
 def apply_tag_model(

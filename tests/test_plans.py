@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from moodscan.operators.sizing import fits_broadcast
 from moodscan.plans import batch
 from moodscan.plans.workload import Workload
 
@@ -57,3 +58,11 @@ def test_scoring_tags_only_lexicon_tokens(spark, small_dir):
     text = plan_text(Workload(spark, small_dir).term_scores)
     assert "LeftSemi" in text and "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+def test_broadcasts_are_bounded_by_rows_and_by_bytes(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "array(id) AS `a.b`")
+    assert fits_broadcast(wide)
+    assert not fits_broadcast(wide, max_rows=9)
+    assert not fits_broadcast(wide, max_bytes=9_000)
+    assert fits_broadcast(wide.limit(0), max_rows=0, max_bytes=0)
