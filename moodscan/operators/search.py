@@ -11,9 +11,8 @@ Scale design
   its other tokens are tested on the same row, so the join makes few more rows than there are matches and nothing is
   counted afterwards (the query side is broadcast when its checked size allows).
 * Requests never join against all matches of their query. All matches and requests of a query are placed on one
-  ordered time line, and every event gets its running totals from two bounded steps: per-hour bucket offsets (a
-  window over at most one row per query-hour) plus a running sum inside the bucket (a window over one hour of
-  one query). A match's running count is its position; a request's running count is the number of matches it
+  ordered time line, and every event gets its running totals from three bounded steps: the totals of earlier hours, those
+  of earlier seconds of its hour, and a running sum inside its second. A match's running count is its position; a request's running count is the number of matches it
   can see.
 * The capped search then fetches positions ``(m - page, m]`` through an equi-join on fixed-size position
   blocks, so each request reads O(page + block) rows; the uncapped report reads its totals directly from the
@@ -112,28 +111,35 @@ def match_queries(posts: DataFrame, queries: DataFrame) -> DataFrame:
 def running_totals(events: DataFrame, key: str, time_col: str, order: list[str], measures: list[str]) -> DataFrame:
     """Add ``cum_<m>``: the sum of each measure over events of the same key at or before each event.
 
-    Events are ordered by ``time_col`` then ``order``. The total is the sum over earlier UTC-hour buckets (a
-    window over one row per key and hour) plus a running sum inside the event's bucket, so no window ever
-    holds more than one hour of one key.
+    Events are ordered by ``time_col`` then ``order``. The total is the sum over earlier UTC hours, plus that over earlier
+    seconds of the hour, plus a running sum inside the event's second, so no window over events ever holds more than
+    one second of one key.
 
-    The events are checkpointed first (to the shared checkpoint folder): the bucket totals and the running sums
-    both read them, and without the cut the work that produced them (token matching) would run twice.
+    The events are checkpointed first (to the shared checkpoint folder): the totals and the running sums both read
+    them, and without the cut the work that produced them (token matching) would run twice.
     """
     store.shared_dir(events.sparkSession)
-    bucketed = events.withColumn("_bucket", hour_number(F.col(time_col))).checkpoint()
+    timed = events.withColumns(
+        {"_hour": hour_number(F.col(time_col)), "_second": F.unix_seconds(time_col)}
+    ).checkpoint()
     inside = (
-        Window.partitionBy(key, "_bucket")
+        Window.partitionBy(key, "_hour", "_second")
         .orderBy(time_col, *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = bucketed.select("*", *[F.sum(m).over(inside).alias(f"_r_{m}") for m in measures])
-    per_bucket = bucketed.groupBy(key, "_bucket").agg(*[F.sum(m).alias(f"_b_{m}") for m in measures])
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures]
-    )
-    return running.join(offsets, [key, "_bucket"]).select(
-        *events.columns, *[(F.col(f"_o_{m}") + F.col(f"_r_{m}")).alias(f"cum_{m}") for m in measures]
+    running = timed.select("*", *[F.sum(m).over(inside).alias(f"_r_{m}") for m in measures])
+    seconds = timed.groupBy(key, "_hour", "_second").agg(*[F.sum(m).alias(m) for m in measures])
+    hours = seconds.groupBy(key, "_hour").agg(*[F.sum(m).alias(m) for m in measures])
+
+    def earlier(totals: DataFrame, within: list[str], step: str, prefix: str) -> DataFrame:
+        before = Window.partitionBy(*within).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+        sums = [F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"{prefix}{m}") for m in measures]
+        return totals.select(*within, step, *sums)
+
+    offsets = earlier(seconds, [key, "_hour"], "_second", "_s_").join(earlier(hours, [key], "_hour", "_h_"), [key, "_hour"])
+    return running.join(offsets, [key, "_hour", "_second"]).select(
+        *events.columns,
+        *[(F.col(f"_h_{m}") + F.col(f"_s_{m}") + F.col(f"_r_{m}")).alias(f"cum_{m}") for m in measures],
     )
 
 
