@@ -4,7 +4,8 @@ Only suffixes at anchors are indexed: of every window of ``LENGTH`` bytes the pl
 ``SEED``-byte strings. Equal windows have equal anchors, so no match is missed. The order of the suffixes is cut into
 fragments, and each fragment keeps a family of arrays: a new batch of documents gets its own, arrays of equal size are
 merged, and every merge finds the stretches that both sides have and keeps only the earlier ones. What is left with a
-common anchor but different surroundings is compared window by window.
+common anchor but different surroundings is compared window by window. Windows are dealt out by their own hashes, and
+each map task sends one of equal ones, so a passage that very many documents share never gathers in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ _PLACE_BITS = 28
 # A suffix's number: so many low bits tell its surroundings, the others its anchor.
 _AROUND = _U64((1 << 36) - 1)
 
+# Windows that a map task reduces at once.
+_PART_WINDOWS = 1 << 21
+# Joined windows end at multiples of this, so that their number fits an entry.
+_MOST_JOINED = 128
+
 _ENTRY = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u1"), ("key", "<u8")])
 
 
@@ -82,82 +88,103 @@ def _index(batches: Iterator[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
     return index, [*found, repeated]
 
 
-def _unclear(index: np.ndarray) -> np.ndarray:
-    """Stretches whose anchor several documents have, with different surroundings."""
+def _unclear(index: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which stretches have an anchor that is ``known`` or that several documents have, with different surroundings."""
     if not len(index):
-        return index
+        return np.zeros(0, dtype=bool)
     anchors = index["key"] & ~_AROUND
     new = np.append(True, anchors[1:] != anchors[:-1])
     starts, group = np.flatnonzero(new), np.cumsum(new) - 1
     several = np.minimum.reduceat(index["doc"], starts) < np.maximum.reduceat(index["doc"], starts)
-    return index[several[group]]
+    return (several | np.isin(anchors[starts], known))[group]
 
 
-def _by_document(entries: np.ndarray, fragment: int, clear: bool) -> list[dict]:
-    if not len(entries):
-        return []
+def _entries(parts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), dtype=_ENTRY)
+
+
+def _by_document(entries: np.ndarray, clear: bool) -> pa.Table:
     entries = entries[np.argsort(entries["doc"], kind="stable")]
+    entries["key"] = 0
     docs, firsts = np.unique(entries["doc"], return_index=True)
-    return [
-        {"doc_id": int(doc), "fragment": fragment, "clear": clear, "entries": part.tobytes()}
-        for doc, part in zip(docs, np.split(entries, firsts[1:]), strict=True)
-    ]
+    parts = [x.tobytes() for x in np.split(entries, firsts[1:])] if len(docs) else []
+    return pa.table({"doc_id": docs, "clear": pa.array([clear] * len(docs), pa.bool_()), "entries": pa.array(parts, pa.binary())})
 
 
-_FOUND = "doc_id long, fragment int, clear boolean, entries binary"
-_FOUND_SCHEMA = pa.schema([("doc_id", pa.int64()), ("fragment", pa.int32()), ("clear", pa.bool_()), ("entries", pa.binary())])
+_FOUND = "doc_id long, clear boolean, entries binary"
+_SAMPLED = pa.schema([("fragment", pa.int32()), ("clear", pa.bool_()), ("entries", pa.binary()), ("anchors", pa.binary())])
 
 
 def _search_fragment(key: tuple, rows: pa.Table) -> pa.Table:
-    fragment = key[0].as_py()
-    if fragment < 0:
-        found = [np.frombuffer(x, dtype=_ENTRY) for x in rows["entries"].to_pylist()]
-        return pa.Table.from_pylist(_by_document(np.concatenate(found), fragment, True), schema=_FOUND_SCHEMA)
+    if key[0].as_py() < 0:
+        parts = {True: [], False: []}
+        for clear, part in zip(rows["clear"].to_pylist(), rows["entries"].to_pylist(), strict=True):
+            parts[clear].append(part)
+        return pa.concat_tables([_by_document(_entries(part), clear) for clear, part in parts.items()])
     index, found = _index(np.frombuffer(x, dtype=_ENTRY) for x in rows["entries"].to_pylist())
-    result = _by_document(np.concatenate(found), fragment, True) + _by_document(_unclear(index), fragment, False)
-    return pa.Table.from_pylist(result, schema=_FOUND_SCHEMA)
+    known = np.unique(np.frombuffer(b"".join(rows["anchors"].to_pylist()), dtype=_U64))
+    unclear = index[_unclear(index, known)]
+    return pa.concat_tables([_by_document(np.concatenate(found), True), _by_document(unclear, False)])
+
+
+def _joined(windows: np.ndarray) -> np.ndarray:
+    """Adjacent windows of a document as one entry."""
+    windows = windows[np.lexsort((windows["start"], windows["doc"]))]
+    if not len(windows):
+        return windows
+    doc, start, count = windows["doc"], windows["start"], windows["count"]
+    new = np.ones(len(windows), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + count[:-1]) | (start[1:] % _MOST_JOINED == 0)
+    firsts = np.flatnonzero(new)
+    joined = windows[firsts]
+    joined["count"], joined["key"] = np.add.reduceat(count.astype(np.int64), firsts), 0
+    return joined
+
+
+def _dealt(entries: np.ndarray, place: np.ndarray, parts: int) -> tuple[np.ndarray, list[bytes]]:
+    """Entries packed by their place, one of ``parts``; places without entries are left out."""
+    place = (place % _U64(parts)).astype(np.int32)
+    order = np.argsort(place, kind="stable")
+    places, firsts = np.unique(place[order], return_index=True)
+    return places, [x.tobytes() for x in np.split(entries[order], firsts[1:])] if len(places) else []
+
+
+def _windows(data: np.ndarray, bounds: np.ndarray, found: list[list[bytes]]) -> np.ndarray:
+    """Every window of the stretches found in each text."""
+    entries = _entries([x for row in found for x in row])
+    text = np.repeat(np.arange(len(found)), [sum(map(len, row)) // _ENTRY.itemsize for row in found])
+    sizes = entries["count"].astype(np.int64)
+    owner = np.repeat(np.arange(len(entries)), sizes)
+    start = entries["start"][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    windows = np.empty(len(owner), dtype=_ENTRY)
+    windows["doc"], windows["start"], windows["count"] = entries["doc"][owner], start, 1
+    windows["key"] = run_hashes(data)(bounds[text[owner]] + start, LENGTH)
+    return windows
 
 
-_SURROUNDINGS = pa.schema([("fragment", pa.int32()), ("entries", pa.binary()), ("data", pa.binary())])
+def _deal_windows(windows: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """The first of equal windows for the fragment of their hash; the others, which are repeated, below 0."""
+    first, repeated = _earlier_first(windows)
+    places, parts = _dealt(first, first["key"] >> _U64(32), fragments)
+    repeated = _joined(repeated)
+    if len(repeated):
+        places, parts = np.append(places, -1 - int(repeated["doc"][0] % fragments)), [*parts, repeated.tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(parts, pa.binary())], ["fragment", "entries"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all unclear stretches, sent to the fragment that found them."""
-    for batch in batches:
-        parts: dict[int, tuple[list[bytes], list[bytes]]] = {}
-        for text, found in zip(batch["text"].to_pylist(), batch["found"].to_pylist(), strict=True):
-            data = (text or "").encode()
-            for row in found:
-                entries, pieces = parts.setdefault(row["fragment"], ([], []))
-                entries.append(row["entries"])
-                for entry in np.frombuffer(row["entries"], dtype=_ENTRY):
-                    pieces.append(data[int(entry["start"]) : int(entry["start"]) + int(entry["count"]) + LENGTH - 1])
-        rows = [{"fragment": k, "entries": b"".join(a), "data": b"".join(b)} for k, (a, b) in parts.items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_SURROUNDINGS)
-
-
-def _compare_windows(key: tuple, rows: pa.Table) -> pa.Table:
-    """Of the unclear stretches of one fragment the windows that an earlier document has."""
-    entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), dtype=_ENTRY)
-    data = np.frombuffer(b"".join(rows["data"].to_pylist()), dtype=np.uint8)
-    sizes = entries["count"].astype(np.int64)
-    firsts = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(entries)), sizes)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    windows = np.empty(len(owner), dtype=_ENTRY)
-    windows["doc"] = entries["doc"][owner]
-    windows["start"] = entries["start"][owner] + offset
-    windows["count"] = 1
-    windows["key"] = run_hashes(data)(firsts[owner] + offset, LENGTH)
-    _, repeated = _earlier_first(windows)
-    return pa.Table.from_pylist(_by_document(repeated, key[0].as_py(), True), schema=_FOUND_SCHEMA)
+def _compare_windows(key: tuple, rows: pa.Table, fragments: int) -> pa.Table:
+    """The windows of one fragment that an earlier document has, packed by where those of a document meet."""
+    repeated = _entries(rows["entries"].to_pylist())
+    if key[0].as_py() >= 0:
+        _, repeated = _earlier_first(repeated)
+    places, parts = _dealt(repeated, mixed(repeated["doc"].astype(_U64)), fragments)
+    return pa.table({"group": pa.array(places, pa.int32()), "entries": pa.array(parts, pa.binary())})
 
 
-def _cut(text: str | None, found: list[dict] | None) -> dict:
+def _cut(text: str | None, found: list[bytes] | None) -> dict:
     """What is left of a text without the bytes of all found windows."""
     data = (text or "").encode()
-    entries = np.frombuffer(b"".join(x["entries"] for x in found or []), dtype=_ENTRY)
+    entries = _entries(found or [])
     steps = np.zeros(len(data) + 1, dtype=np.int64)
     np.add.at(steps, entries["start"].astype(np.int64), 1)
     np.add.at(steps, entries["start"].astype(np.int64) + entries["count"] + LENGTH - 1, -1)
@@ -180,7 +207,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffix arrays of each batch, cut into fragments; what repeats within the batch is found at once."""
+        """Suffix arrays of each batch, cut into fragments; what repeats within the batch is found at once.
+
+        If several documents of the batch have an anchor with different surroundings, its fragment learns only that.
+        """
         for batch in batches:
             parts, first = [], 0
             ids = batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -196,27 +226,43 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             entries, place = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(place, kind="stable")
             cuts = np.searchsorted(place[order], np.arange(1, fragments, dtype=_U64))
-            rows, again = [], []
+            rows, again, unclear = [], [], []
             for k, part in enumerate(np.split(entries[order], cuts)):
                 kept, repeated = _earlier_first(part)
+                several = _unclear(kept, np.empty(0, dtype=_U64))
                 again.append(repeated)
+                unclear.append(kept[several])
                 if len(kept):
-                    rows.append({"fragment": k, "entries": kept.tobytes()})
-            repeated = np.concatenate(again)
-            if len(repeated):
-                rows.append({"fragment": -1 - int(repeated["doc"][0] % fragments), "entries": repeated.tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("fragment", pa.int32()), ("entries", pa.binary())]))
-
-    sampled = texts.mapInArrow(sample, "fragment int, entries binary")
+                    anchors = np.unique(unclear[-1]["key"] & ~_AROUND)
+                    rows.append({"fragment": k, "entries": kept[~several].tobytes(), "anchors": anchors.tobytes()})
+            for clear, local in ((True, np.concatenate(again)), (False, np.concatenate(unclear))):
+                if len(local):
+                    rows.append({"fragment": -1 - int(local["doc"][0] % fragments), "clear": clear, "entries": local.tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, schema=_SAMPLED)
+
+    sampled = texts.mapInArrow(sample, "fragment int, clear boolean, entries binary, anchors binary")
     found = store.save(sampled.groupBy("fragment").applyInArrow(_search_fragment, _FOUND), f"{folder}/found")
 
     def gathered(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list(F.struct("fragment", "entries")).alias("found"))
+        return rows.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list("entries").alias("found"))
+
+    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches_of, first, parts = batch["found"].to_pylist(), 0, []
+            for data, bounds in text_blocks(batch["text"]):
+                parts.append(_windows(data, bounds, stretches_of[first : first + len(bounds) - 1]))
+                first += len(bounds) - 1
+                if first == len(batch) or sum(map(len, parts)) >= _PART_WINDOWS:
+                    yield _deal_windows(np.concatenate(parts), fragments)
+                    parts = []
 
     same = F.col("doc_id") == F.col("found_id")
     unclear = texts.join(gathered(found.filter("not clear")), same).select("text", "found")
-    around = unclear.mapInArrow(_surroundings, "fragment int, entries binary, data binary")
-    compared = around.groupBy("fragment").applyInArrow(_compare_windows, _FOUND)
+    windows = unclear.mapInArrow(cut_windows, "fragment int, entries binary").groupBy("fragment")
+    compared = windows.applyInArrow(lambda key, rows: _compare_windows(key, rows, fragments), "group int, entries binary")
+    compared = compared.groupBy("group").applyInArrow(
+        lambda rows: _by_document(_joined(_entries(rows["entries"].to_pylist())), True), _FOUND
+    )
     everything = gathered(found.filter("clear").unionByName(store.save(compared, f"{folder}/compared")))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")

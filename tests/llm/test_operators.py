@@ -78,6 +78,35 @@ def test_repeated_passages_match_every_window(docs, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_a_passage_in_every_document_is_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
+
+    passage = words(25, 0)
+    texts = [f"{words(12, 2 * k + 1)} {passage} {words(12, 2 * k + 2)}" for k in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(40)
+    shares = []
+    apply = PandasGroupedOpsMixin.applyInArrow
+
+    def measured(grouped, *args):
+        rows = grouped._df
+        size = sum((F.coalesce(F.length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "binary"), F.lit(0))
+        sizes = [r["size"] for r in rows.groupBy(rows.columns[0]).agg(F.sum(size).alias("size")).collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return apply(grouped, *args)
+
+    monkeypatch.setattr(PandasGroupedOpsMixin, "applyInArrow", measured)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        left = by_id(remove_repeated_passages(docs))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(shares) < 0.15
+    assert left[0].n_removed == 0
+    assert all(left[k].n_removed >= len(passage.encode()) for k in range(1, 4000))
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_dedup_keeps_the_longest_original(docs, nothing, weak):
     from pyspark.sql import functions as F
