@@ -8,6 +8,7 @@ bar that every other shard starts from.
 from __future__ import annotations
 
 import heapq
+import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +24,9 @@ from moodscan.sources import store
 SHARD_ROWS = 4_096
 BLOCK_QUERIES = 512
 _LEAF_ROWS = 128
-# Scaled components beyond this are held at it, so that no inner product leaves the range of a long.
-_LARGEST = 1 << 26
+_LONG = 1 << 63
+# Enough for the inner product of any two vectors of doubles.
+_WIDE_BYTES = 264
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,9 @@ class Tree:
 
     def search(self, query_id: int, query: np.ndarray, k: int, bar: int | None) -> list[tuple[int, int]]:
         """The k best (score, vec_id) other than the query's own that reach ``bar``, ties to the smaller id."""
+        largest = max(abs(int(x)) for x in (self.low[0].min(), self.high[0].max()))
+        if len(query) * largest * int(abs(query).max()) >= _LONG:
+            query = query.astype(object)
         bounds = np.maximum(self.low * query, self.high * query).sum(axis=1)
         best: list[tuple[int, int]] = []
         open_nodes = [(-int(bounds[0]), 0)]
@@ -77,7 +82,7 @@ class Tree:
             first, last = self.spans[node]
             scores = self.vectors[first:last] @ query
             near = np.flatnonzero((scores >= (bar if bar is not None else scores.min())) & (self.ids[first:last] != query_id))
-            if len(near) > k:
+            if len(near) > k and scores.dtype != object:
                 near = near[np.lexsort((self.ids[first:last][near], -scores[near]))[:k]]
             best += [(int(scores[i]), int(self.ids[first + i])) for i in near]
             best = heapq.nsmallest(k, best, key=lambda x: (-x[0], x[1]))
@@ -87,15 +92,27 @@ class Tree:
 
 
 def _whole_numbers(rows: pd.Series) -> np.ndarray:
-    values = np.floor(np.stack(rows.to_list()).astype(float) * 256)
-    return np.clip(values, -_LARGEST, _LARGEST).astype(np.int64)
+    """The components floor(256 * x), as Python's integers if some are too large for differences of longs."""
+    values = np.stack(rows.to_list()).astype(float)
+    if np.abs(values).max() < 1 << 53:
+        return np.floor(values * 256).astype(np.int64)
+    return np.vectorize(lambda x: math.floor(x * 256) if abs(x) < 1 << 53 else int(x) * 256, otypes=[object])(values)
+
+
+def _score_columns(score: int) -> tuple[int, bytes | None]:
+    """A long, and for scores beyond its range also bytes in the order of the scores."""
+    if -_LONG < score < _LONG:
+        return score, None
+    wide = (score + (1 << (8 * _WIDE_BYTES - 1))).to_bytes(_WIDE_BYTES, "big")
+    return (_LONG - 1 if score > 0 else -_LONG), wide
 
 
 def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each of ``queries`` its ``k`` best among ``vectors``, both with ``vec_id`` and ``embedding``.
 
     The score is the inner product of the components floor(256 * x). Columns: ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``; ties go to the smaller id and a query never finds its own id. Vectors that are null, empty or hold a
+    and ``score``; ties go to the smaller id and a query never finds its own id. Scores are
+    exact at any size; one that does not fit a long counts for the rank, but is given as null. Vectors that are null, empty or hold a
     null or non-finite component take no part, and vectors of different lengths never meet.
     """
     spark = vectors.sparkSession
@@ -128,13 +145,13 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
                 tree: Tree = pickle.loads(row.tree)
                 ids, points, bars = pickle.loads(row.queries)
                 found = [
-                    (int(i), v, s)
+                    (int(i), v, *_score_columns(s))
                     for n, (i, q) in enumerate(zip(ids, points, strict=True))
                     for s, v in tree.search(int(i), q, k, None if bars is None else bars.get(int(i)))
                 ]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score", "wide"])
 
-    found_columns = "query_id long, vec_id long, score long"
+    found_columns = "query_id long, vec_id long, score long, wide binary"
     home = trees.groupBy("length").agg(F.min("shard").alias("shard"))
     first = blocks.join(trees.join(home, ["length", "shard"]), "length").repartition("length", "block")
     first_found = store.save(first.select("tree", "queries").mapInPandas(search, found_columns), f"{folder}/first")
@@ -143,7 +160,8 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
         row = block.iloc[0].copy()
         ids, points, _none = pickle.loads(row["queries"])
         full = found.groupby("query_id")["score"].agg(["size", "min"])
-        row["queries"] = pickle.dumps((ids, points, full.loc[full["size"] == k, "min"].to_dict()))
+        known = (full["size"] == k) & (full["min"] > -_LONG)
+        row["queries"] = pickle.dumps((ids, points, full.loc[known, "min"].to_dict()))
         return row.to_frame().T
 
     part_of = grouped(queries, BLOCK_QUERIES).select(F.col("vec_id").alias("query_id"), "length", F.col("part").alias("block"))
@@ -152,5 +170,6 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
     barred = store.save(barred.applyInPandas(raise_bars, "length int, block int, queries binary"), f"{folder}/barred")
     others = barred.join(trees.join(home, ["length", "shard"], "left_anti"), "length").repartition("block", "shard")
     found = others.select("tree", "queries").mapInPandas(search, found_columns).unionByName(first_found)
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), F.desc("wide"), "vec_id"))
+    score = F.when(F.col("wide").isNull(), F.col("score")).alias("score")
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)

@@ -193,6 +193,20 @@ def test_vector_search_matches_all_products(spark):
     assert {tuple(r) for r in vector_search.search_vectors(vectors, vectors.filter("vec_id % 50 = 0")).collect()} == want
 
 
+def test_vector_search_is_exact_for_large_components(spark):
+    rows = [[300000.0, 1.0], [400000.0, 2.0], [500000.0, -3.0], [-2e9, 5.0], [3e9, 7.5], [1e30, -1.0], [-1e300, 2.0], [1.7e308, 0.5], [0.25, 0.5]]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    scaled = [[int(x) * 256 if abs(x) > 1e9 else int(x * 256) for x in row] for row in rows]
+    for searched in (range(3), range(len(rows))):
+        want = set()
+        for q in searched:
+            scores = {k: sum(a * b for a, b in zip(scaled[q], scaled[k], strict=True)) for k in searched if k != q}
+            best = sorted(scores, key=lambda k: (-scores[k], k))[:5]
+            want |= {(q, r + 1, k, scores[k] if abs(scores[k]) < 1 << 63 else None) for r, k in enumerate(best)}
+        chosen = vectors.filter(f"vec_id < {len(searched)}")
+        assert {tuple(r) for r in vector_search.search_vectors(chosen, chosen).collect()} == want
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     from pyspark.sql import functions as F
 
