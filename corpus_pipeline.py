@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from moodscan.llm import jobs
-from moodscan.llm.exact_dedup import deduplicate
+from moodscan.llm.exact_dedup import deduplicate, without_spaces
 from moodscan.llm.mixing import mix
 from moodscan.llm.near_copies import link_near_copies
 from moodscan.llm.packing import pack
@@ -33,9 +34,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of all with an equal text."""
-    copies = deduplicate(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of all with an equal text, also of rows that repeat an id."""
+    decided = store.save(deduplicate(docs).select("doc_id", "kept"), store.new_run_dir(spark, "exact-copies"))
+    left = docs.join(decided.filter("not kept"), "doc_id", "left_anti").select(docs.columns)
+    repeated = decided.filter("kept").groupBy("doc_id").count().filter("count > 1")
+    longest = F.max_by(F.struct(*docs.columns), F.length("text")).alias("row")
+    once = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id", without_spaces(F.col("text"))).agg(longest)
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,10 +50,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them whole."""
-    taken = mix(docs, jobs.quality_weights(_labels(spark, tables_dir))).filter("copies > 0").select("doc_id", "copies")
-    repeats = taken.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.join(repeats, F.col("doc_id") == F.col("taken_id")).select(docs.columns)
+    """Documents as often as the mix takes them whole; rows that repeat an id share what it takes of them."""
+    taken = mix(docs, jobs.quality_weights(_labels(spark, tables_dir))).groupBy(F.col("doc_id").alias("taken_id"))
+    taken = taken.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).filter("copies > 0")
+    place = F.row_number().over(W.partitionBy("doc_id").orderBy("doc_id"))
+    times = F.expr("cast(copies div rows + if(place <= copies % rows, 1, 0) as int)")
+    placed = docs.withColumn("place", place).join(taken, F.col("doc_id") == F.col("taken_id"))
+    return placed.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from moodscan.llm import exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
 from moodscan.llm.near_copies import link_near_copies
 from moodscan.llm.repeated_passages import LENGTH, remove_repeated_passages
@@ -207,6 +208,22 @@ def test_vector_search_is_exact_for_large_components(spark):
         assert {tuple(r) for r in vector_search.search_vectors(chosen, chosen).collect()} == want
 
 
+def test_repeated_rows_are_kept_once_and_mixed_as_often_as_taken(spark, monkeypatch):
+    rows = [(1, "one two three", "a")] * 3 + [(2, "one  two three", "a"), (3, "four five", "a"), (4, "six", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
+    kept = corpus_pipeline.drop_exact_copies(spark, docs.filter("doc_id <> 2"), "")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[4], rows[5]]
+
+    taken = spark.createDataFrame([(1, 2), (1, 2), (1, 1), (3, 0), (4, 2)], "doc_id long, copies int")
+    monkeypatch.setattr(corpus_pipeline, "_labels", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.jobs, "quality_weights", lambda _: None)
+    monkeypatch.setattr(corpus_pipeline, "mix", lambda *_: taken)
+    mixed = corpus_pipeline.mix_sources(spark, docs.filter("doc_id <> 2"), "").collect()
+    assert Counter(r.doc_id for r in mixed) == {1: 5, 4: 2}
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     from pyspark.sql import functions as F
 
