@@ -1,11 +1,12 @@
-"""Removal of long passages that an earlier document has too, found in sparse suffix arrays.
-
-Only suffixes at anchors are indexed: of every window of ``LENGTH`` bytes the place with the least hash among its
-``SEED``-byte strings. Equal windows have equal anchors, so no match is missed. The order of the suffixes is cut into
-fragments, and each fragment keeps a family of arrays: a new batch of documents gets its own, arrays of equal size are
-merged, and every merge finds the stretches that both sides have and keeps only the earlier ones. What is left with a
-common anchor but different surroundings is compared window by window. Windows are dealt out by their own hashes, and
-each map task sends one of equal ones, so a passage that very many documents share never gathers in one task.
+"""Removal of long passages that an earlier document has too, found by hashes of sampled places.
+
+Only stretches around anchors are indexed: of every window of ``LENGTH`` bytes the place with the least hash among its
+``SEED``-byte strings. Equal windows have equal anchors, so no match is missed. The anchors are dealt out to fragments,
+and each fragment has a family of arrays, sorted by hash, while it is worked on: a new batch of documents gets its own,
+arrays of equal size are merged, and every merge finds the stretches that both sides have and keeps only the earlier
+ones. What is left with a common anchor but different surroundings is compared window by window. Windows are dealt out
+by their own hashes, and each map task sends one of equal ones, so a passage that very many documents share never
+gathers in one task.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SEED = 24
 
 _U64 = np.uint64
 _PLACE_BITS = 28
-# A suffix's number: so many low bits tell its surroundings, the others its anchor.
+# A stretch's number: so many low bits tell its surroundings, the others its anchor.
 _AROUND = _U64((1 << 36) - 1)
 
 # Windows that a map task reduces at once.
@@ -64,7 +65,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _earlier_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A suffix array in order of its keys without the stretches that an earlier document has; and those."""
+    """Entries in order of their keys without the stretches that an earlier document has; and those."""
     entries = entries[np.argsort(entries["key"], kind="stable")]
     if not len(entries):
         return entries, entries
@@ -75,7 +76,7 @@ def _earlier_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index(batches: Iterator[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """One suffix array of all batches, merged geometrically, and the repeated stretches found on the way."""
+    """One sorted array of all batches, merged geometrically, and the repeated stretches found on the way."""
     levels: list[np.ndarray] = []
     found = []
     for batch in batches:
@@ -207,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffix arrays of each batch, cut into fragments; what repeats within the batch is found at once.
+        """Stretches of each batch, cut into fragments; what repeats within the batch is found at once.
 
         If several documents of the batch have an anchor with different surroundings, its fragment learns only that.
         """
