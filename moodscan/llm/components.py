@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = store.save(current, f"{folder}/0")
     measure = (F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
     before = current.agg(*measure).head()
-    for step in range(1, 100):
+    for step in count(1):
         both = current.unionAll(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

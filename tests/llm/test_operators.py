@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from moodscan.llm import exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
+from moodscan.llm import components, exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
 from moodscan.llm.near_copies import link_near_copies
 from moodscan.llm.repeated_passages import LENGTH, remove_repeated_passages
 
@@ -208,6 +208,18 @@ def test_vector_search_is_exact_for_large_components(spark):
         assert {tuple(r) for r in vector_search.search_vectors(chosen, chosen).collect()} == want
 
 
+def test_components_are_searched_until_nothing_changes(spark, monkeypatch):
+    save = components.store.save
+
+    def slowly(edges, path):
+        step = int(path.rsplit("/", 1)[1])
+        return save(edges, path) if step > 105 else spark.range(1, 4 + step, 1, 1).selectExpr("id + 1 as u", "id as v")
+
+    monkeypatch.setattr(components.store, "save", slowly)
+    found = components.connected_components(spark.createDataFrame([(2, 1)], "a long, b long")).collect()
+    assert {tuple(r) for r in found} == {(k, 1) for k in range(1, 110)}
+
+
 def test_repeated_rows_are_kept_once_and_mixed_as_often_as_taken(spark, monkeypatch):
     rows = [(1, "one two three", "a")] * 3 + [(2, "one  two three", "a"), (3, "four five", "a"), (4, "six", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
