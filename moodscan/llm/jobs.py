@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscan.llm import exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
+from moodscan.llm import exact_dedup, infilling, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
+from moodscan.llm.fingerprints import compare_edited
 from moodscan.llm.near_copies import link_near_copies
+from moodscan.llm.phrases import collocations
 from moodscan.llm.repeated_passages import remove_repeated_passages
 from moodscan.sources.tables import table_path
 
@@ -115,3 +117,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it is to its text with a changed end and to the next document."""
+    compared = compare_edited(_table(spark, tables_dir, "documents"))
+    return compared.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, as digests of the new text and of the restored one."""
+    arranged = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return arranged.withColumns(digests).drop("output")

@@ -64,11 +64,11 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, A-Z taken as a-z, and for each text the position of its first word, plus the end."""
+def word_bounds(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; no word goes over the edge of a text."""
     inside = ~breaks[data]
     if not inside.any():
-        return np.empty(0, dtype=_U64), np.zeros(len(bounds), dtype=np.int64)
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     edges = bounds[(bounds > 0) & (bounds < len(data))]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -76,7 +76,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE
     closes = inside.copy()
     closes[:-1] &= ~inside[1:]
     closes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, A-Z taken as a-z, and for each text the position of its first word, plus the end."""
+    starts, ends = word_bounds(data, bounds, breaks)
+    if not len(starts):
+        return np.empty(0, dtype=_U64), np.zeros(len(bounds), dtype=np.int64)
     powers, inverses = _powers_to(len(data))
     sums = np.zeros(len(data) + 1, dtype=_U64)
     np.cumsum(_CODES[data] * powers, out=sums[1:])
