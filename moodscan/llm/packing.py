@@ -56,7 +56,7 @@ def pack(
     document, its ``ids`` as little-endian unsigned 32-bit integers, the document's ``doc_tokens``, the unique
     ``sequence_id`` and the piece's ``offset`` in that sequence, always 0. The length is the bucket. An empty or null
     text still has its closing id; repeated documents are packed each time. Each Python worker remembers the ids of
-    ``remembered_pieces`` words (about 250 bytes each); fewer need less memory and more time.
+    ``remembered_pieces`` words (about 200 bytes each); fewer need less memory and more time.
     """
     if sequence_tokens & (sequence_tokens - 1) or sequence_tokens < 2:
         raise ValueError("sequence_tokens must be a power of two")
