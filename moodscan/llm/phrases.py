@@ -22,9 +22,9 @@ from moodscan.sources import store
 
 _U64 = np.uint64
 LONGEST = 3
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Phrases that a task counts before it hands on its filters, and phrases that one merge is planned for.
-TASK_PHRASES = 4_000_000
+TASK_PHRASES = 2_000_000
 MERGED_PHRASES = 3_000_000
 
 # Blank and tab stand between words; the others also end a piece, which no phrase goes beyond.
