@@ -38,6 +38,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     decided = store.save(deduplicate(docs).select("doc_id", "kept"), store.new_run_dir(spark, "exact-copies"))
     left = docs.join(decided.filter("not kept"), "doc_id", "left_anti").select(docs.columns)
     repeated = decided.filter("kept").groupBy("doc_id").count().filter("count > 1")
+    if repeated.isEmpty():
+        return left
     longest = F.max_by(F.struct(*docs.columns), F.length("text")).alias("row")
     once = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id", without_spaces(F.col("text"))).agg(longest)
     return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once.select("row.*"))
