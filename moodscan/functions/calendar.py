@@ -14,6 +14,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_week(ts: Column) -> Column:
+    """Monday of the UTC week of a timestamp."""
+    return F.trunc(utc_day(ts), "week")
+
+
 def utc_hour(ts: Column) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))

@@ -1,8 +1,6 @@
 """Summaries of scored posts by time, author, hashtag, mention, language, place and term.
 
-Per-post inputs (polarity, token sets, places) all derive from the cleaned posts table, which is hash-partitioned
-by ``post_id``; their joins on ``post_id`` therefore reuse that partitioning. Grouped summaries use only
-combinable aggregates (counts, sums, minima), so hot keys -- a country holding a tenth of the posts, a hashtag in
+Grouped summaries use only combinable aggregates (counts, sums, minima), so hot keys -- a country holding a tenth of the posts, a hashtag in
 most hashtag uses, high-volume authors -- are reduced map-side before any shuffle.
 """
 
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscan.functions.calendar import utc_day, utc_hour
-from moodscan.functions.moods import MOODS, mood
+from moodscan.functions.moods import MOODS, mood, quantise
 from moodscan.functions.text import token_array
 from moodscan.operators.mood import count_columns, mass_columns, positive_percent
 from moodscan.operators.sizing import small_side
@@ -122,6 +120,23 @@ def unmatched_adjectives(adjectives: DataFrame, lexicon: DataFrame) -> DataFrame
     )
 
 
+def suggested_scores(originals: DataFrame, adjectives: DataFrame, lexicon: DataFrame, polarity: DataFrame) -> DataFrame:
+    """Scores for adjectives that the lexicon lacks: the quantised mean polarity of the original posts that use them.
+
+    A post counts once for each of its terms. Terms without a scored post have no row; neutral ones keep score 0.
+    """
+    scored = originals.select("post_id").join(polarity.select("post_id", "polarity"), "post_id")
+    missing = adjectives.filter(F.col("term") != "").join(lexicon.select("term"), "term", "left_anti")
+    return (
+        missing.select("post_id", "term")
+        .distinct()
+        .join(scored, "post_id")
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"))
+        .withColumn("suggested_score", quantise(F.col("mean_polarity")))
+    )
+
+
 def lexicon_coverage_daily(posts: DataFrame, adjectives: DataFrame, polarity: DataFrame) -> DataFrame:
     with_adj = adjectives.groupBy("post_id").agg(F.lit(True).alias("_adj"))
     flags = (

@@ -11,6 +11,8 @@ partitioning of the cleaned posts table and needs no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,17 @@ def post_polarity(scores: DataFrame) -> DataFrame:
     )
 
 
+def polarity_ignoring(scores: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Polarity per post without the terms among ``words`` (in any case), and how many matches were left out.
+
+    Posts without another match have no row.
+    """
+    ignored = F.col("term").isin([word.lower() for word in words]) if words else F.lit(False)
+    return scores.groupBy("post_id").agg(
+        F.sum(F.when(~ignored, F.col("score"))).alias("polarity"), F.count(F.when(ignored, 1)).alias("n_ignored")
+    ).filter(F.col("polarity").isNotNull())
+
+
 def score_posts(posts: DataFrame, polarity: DataFrame) -> DataFrame:
     """Scored posts ``(post_id, date_label, content, polarity)``: inner join of posts and polarities."""
     return posts.select("post_id", "date_label", "content").join(

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from moodscan.functions.calendar import date_label, hour_number, utc_day
 from moodscan.functions.moods import MOODS, mood
 from moodscan.functions.text import split_white_space, token_array
-from moodscan.operators.mood import mass_columns, share_columns
+from moodscan.operators.mood import mass_columns, positive_percent, share_columns
+from moodscan.operators.places import keyed_places, place_key
 from moodscan.operators.posts import is_repost
 from moodscan.operators.sizing import small_side
 from moodscan.sources import store
@@ -256,23 +257,52 @@ def sentiment_report(requests: DataFrame, hits: DataFrame, polarity: DataFrame)
     return _request_summary(requests, per_request)
 
 
-def uncapped_report(posts: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
-    """Per request: the same summary over *all* matches up to the request time, read from running sums."""
-    accepted = accepted_requests(requests)
-    matches = match_queries(posts, accepted.select("query", "tokens")).join(
-        polarity.select("post_id", "polarity"), "post_id", "left"
-    )
+def totals_at_requests(matches: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
+    """``(request_id, query, n_hits, n_scored, excited..angry)``: totals of the matches that each request can see.
+
+    They are read from running sums, so no request meets its matches one by one.
+    """
+    scored = matches.join(polarity.select("post_id", "polarity"), "post_id", "left")
     p = F.col("polarity")
     measures = {
         "n_hits": F.lit(1).cast("bigint"),
         "n_scored": F.when(p.isNotNull(), 1).otherwise(0).cast("bigint"),
         **{name: F.when(mood(p) == name, F.abs(p)).otherwise(0.0) for name in MOODS},
     }
-    line = running_totals(_timeline(matches, accepted, measures), "query", "at", ["kind", "id"], list(measures))
-    per_request = line.filter(F.col("kind") == 1).select(
-        F.col("id").alias("request_id"), *[F.col(f"cum_{name}").alias(name) for name in measures]
+    line = running_totals(_timeline(scored, requests, measures), "query", "at", ["kind", "id"], list(measures))
+    return line.filter(F.col("kind") == 1).select(
+        F.col("id").alias("request_id"), "query", *[F.col(f"cum_{name}").alias(name) for name in measures]
     )
-    return _request_summary(requests, per_request)
+
+
+def uncapped_report(posts: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
+    """Per request: the same summary over *all* matches up to the request time, read from running sums."""
+    accepted = accepted_requests(requests)
+    matches = match_queries(posts, accepted.select("query", "tokens"))
+    return _request_summary(requests, totals_at_requests(matches, accepted, polarity).drop("query"))
+
+
+def place_report(posts: DataFrame, requests: DataFrame, places: DataFrame, polarity: DataFrame) -> DataFrame:
+    """The uncapped report of each request for every place that has a hit; hits without a known place share a NULL one.
+
+    The running sums are kept for each query and place. A request enters only the time lines of places where its query
+    has matches, so there are about as many entries as rows in the report.
+    """
+    accepted = accepted_requests(requests)
+    spellings = small_side(keyed_places(places).select("place_key", F.col("name").alias("place")).distinct())
+    found = match_queries(posts, accepted.select("query", "tokens"))
+    located = (
+        found.join(posts.select("post_id", place_key(F.col("place")).alias("place_key")), "post_id")
+        .join(spellings, "place_key", "left")
+        .select(F.struct("query", "place").alias("query"), "post_id", "created_at")
+    )
+    located = store.save(located, store.new_run_dir(posts.sparkSession, "located"))
+    pairs = located.select(F.col("query.query").alias("_words"), F.col("query").alias("_pair")).distinct()
+    asked = accepted.join(small_side(pairs), F.col("query") == F.col("_words")).select(
+        "request_id", "requested_at", "page", F.col("_pair").alias("query")
+    )
+    totals = totals_at_requests(located, asked, polarity).filter("n_hits > 0")
+    return totals.select("request_id", "query.place", "n_hits", "n_scored", *share_columns(), positive_percent())
 
 
 def score_hits_excluding(hits: DataFrame, requests: DataFrame, term_scores: DataFrame) -> DataFrame:
@@ -288,15 +318,42 @@ def score_hits_excluding(hits: DataFrame, requests: DataFrame, term_scores: Data
     )
 
 
+def keyword_masses_daily(posts: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
+    """Per distinct accepted query and UTC day: scored matching posts and their mood masses (no time bound)."""
+    accepted = accepted_requests(requests).select("query", "tokens")
+    scored = match_queries(posts, accepted).join(polarity.select("post_id", "polarity"), "post_id")
+    return scored.groupBy("query", utc_day(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_scored"), *mass_columns()
+    )
+
+
 def keyword_mood_daily(posts: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
     """Per distinct accepted query and UTC day: scored matching posts and their mood shares (no time bound)."""
-    accepted = accepted_requests(requests).select("query", "tokens")
-    matches = match_queries(posts, accepted)
-    scored = matches.join(polarity.select("post_id", "polarity"), "post_id")
-    return (
-        scored.groupBy("query", utc_day(F.col("created_at")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_scored"), *mass_columns())
-        .select("query", "day", "n_scored", *share_columns())
+    return keyword_masses_daily(posts, requests, polarity).select("query", "day", "n_scored", *share_columns())
+
+
+def keyword_mood_alerts(
+    posts: DataFrame, requests: DataFrame, polarity: DataFrame, days: int = 7, min_posts: int = 10, min_change: float = 20.0
+) -> DataFrame:
+    """Days on which a query's positive percentage differs by ``min_change`` points from that of the ``days`` before.
+
+    Both sides need ``min_posts`` scored matches and some mass. The days before are calendar days, taken together; those
+    without matches add nothing. The sums run over one row per day, however many posts match.
+    """
+    before = Window.partitionBy("query").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    daily = keyword_masses_daily(posts, requests, polarity)
+    earlier = {f"before_{name}": F.sum(name).over(before) for name in ("n_scored", *MOODS)}
+    compared = daily.select("*", *[total.alias(name) for name, total in earlier.items()]).select(
+        "query",
+        "day",
+        "n_scored",
+        F.col("before_n_scored").alias("n_before"),
+        positive_percent(),
+        positive_percent("before_").alias("usual_percent"),
+    )
+    change = F.col("positive_percent") - F.col("usual_percent")
+    return compared.withColumn("change", change).filter(
+        (F.col("n_scored") >= min_posts) & (F.col("n_before") >= min_posts) & (F.abs("change") >= min_change - 1e-6)
     )
 
 

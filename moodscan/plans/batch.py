@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscan.functions.calendar import utc_day
 from moodscan.operators import analytics as an
 from moodscan.operators import approx as ap
+from moodscan.operators import cascades, copies, drift, phrases
 from moodscan.operators import lexicon as lex
 from moodscan.operators import mood as md
 from moodscan.operators import places as pl
+from moodscan.operators import polarity_model as pm
 from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import search as se
@@ -328,6 +331,77 @@ def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.repost_amplification(w.posts, w.polarity)
 
 
+def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each post spread through reposts and reposts of reposts."""
+    w = Workload(spark, tables_dir)
+    return cascades.repost_cascades(w.posts, w.polarity)
+
+
+def phrase_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-word lexicon terms in posts."""
+    w = Workload(spark, tables_dir)
+    return phrases.phrase_matches(w.posts, w.lexicon)
+
+
+def copied_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that several accounts posted as their own, with their weight in mood reports."""
+    w = Workload(spark, tables_dir)
+    return copies.copied_texts(w.originals, w.polarity)
+
+
+def lexicon_term_usage_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly use of each lexicon term and its change."""
+    w = Workload(spark, tables_dir)
+    scores = store.save(w.term_scores, f"{w.run_dir}/term_scores")
+    return drift.term_usage_drift(w.posts, scores)
+
+
+def author_mood_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mood of each author next to the one before."""
+    w = Workload(spark, tables_dir)
+    return drift.author_mood_drift(w.posts, w.polarity)
+
+
+def lexicon_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested scores for adjectives that the lexicon lacks."""
+    w = Workload(spark, tables_dir)
+    return an.suggested_scores(w.originals, w.adjectives, w.lexicon, w.polarity)
+
+
+def polarity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge original posts by a model of their words, which is stored next to the result for later posts.
+
+    Posts that the lexicon scores above or below 0 are labelled by it. Those of odd days of the month train the model; the
+    others are held out to measure it. Posts that the lexicon cannot score get a prediction only. With no post to learn
+    from, every post is judged even.
+    """
+    w = Workload(spark, tables_dir)
+    polarity = F.col("polarity")
+    role = F.when(polarity.isNull(), "unscored").when(F.day(utc_day(F.col("created_at"))) % 2 == 1, "training").otherwise("heldout")
+    posts = pm.post_words(w.originals).join(w.polarity.select("post_id", "polarity"), "post_id", "left")
+    posts = posts.filter(polarity.isNull() | (polarity != 0)).select("post_id", "words", role.alias("role"), (polarity > 0).alias("positive"))
+    posts = store.save(posts, f"{w.run_dir}/polarity_words")
+    training = posts.filter("role = 'training'").select("words", F.col("positive").cast("double").alias("label"))
+    judged = posts.filter("role <> 'training'")
+    if training.isEmpty():
+        judged = judged.withColumn("p_positive", F.lit(0.5))
+    else:
+        path = f"{w.run_dir}/polarity_model"
+        pm.fit_polarity_model(training).write().save(path)
+        judged = pm.positive_probability(judged, PipelineModel.load(path))
+    side = {True: "positive", False: "negative"}
+    return judged.select(
+        "post_id",
+        "role",
+        F.when(F.col("positive"), side[True]).when(~F.col("positive"), side[False]).alias("label"),
+        F.when(F.col("p_positive") >= 0.5, side[True]).otherwise(side[False]).alias("predicted"),
+        "p_positive",
+    )
+
+
+def score_posts_ignoring(spark: SparkSession, tables_dir: str, words: Sequence[str]) -> DataFrame:
+    """Score all posts without the adjectives among ``words``; ``n_ignored`` counts the matches left out of a post."""
+    return sc.polarity_ignoring(Workload(spark, tables_dir).term_scores, words)
 
 
 # Search and reports ----------------------------------------------------------------------------------------
@@ -385,6 +459,18 @@ def keyword_mood_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.keyword_mood_daily(w.posts, w.requests, w.polarity)
 
 
+def place_keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uncapped report of every request, split by the place of its hits."""
+    w = Workload(spark, tables_dir)
+    return se.place_report(w.posts, w.requests, w.places, w.polarity)
+
+
+def keyword_mood_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the mood about a query departs from that of the week before."""
+    w = Workload(spark, tables_dir)
+    return se.keyword_mood_alerts(w.posts, w.requests, w.polarity)
+
+
 def search_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.request_stats(Workload(spark, tables_dir).requests)
 
@@ -396,22 +482,26 @@ def score_posts_excluding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_report(
-    spark: SparkSession, tables_dir: str, text: str, excluded: Sequence[str] = (), max_posts: int | None = None
+    spark: SparkSession, tables_dir: str, text: str | None, excluded: Sequence[str] = (), max_posts: int | None = None
 ) -> DataFrame:
     """The mood summary of one search for ``text`` over all posts, in one row.
 
-    Adjectives among the ``excluded`` terms do not count towards a post's polarity.
+    Adjectives among the ``excluded`` terms, in any case, do not count towards a post's polarity. The detail rows behind the
+    summary are written beside it.
     """
     w = Workload(spark, tables_dir)
     request = spark.range(1).select(
         F.col("id").alias("request_id"),
         w.posts.agg(F.max("created_at")).scalar().alias("requested_at"),
-        F.lit(text).alias("query_text"),
+        F.lit(text).cast("string").alias("query_text"),
         F.lit(max_posts).cast("int").alias("max_posts"),
     )
-    hits = store.save(se.search_hits(w.posts, request), f"{w.run_dir}/hits")
-    scores = w.term_scores_of(posts_of(hits, w.posts), w.lexicon).filter(~F.col("term").isin(*excluded))
-    return se.sentiment_report(request, hits, sc.post_polarity(scores))
+    hits = store.save(se.search_hits(w.posts, request), f"{w.run_dir}/keyword/hits")
+    found = posts_of(hits, w.posts)
+    polarity = sc.polarity_ignoring(w.term_scores_of(found, w.lexicon), excluded)
+    polarity = store.save(polarity, f"{w.run_dir}/keyword/polarity")
+    store.save(se.report_rows(hits, sc.score_posts(found, polarity)), f"{w.run_dir}/keyword/detail")
+    return se.sentiment_report(request, hits, polarity)
 
 
 # Approximate summaries -------------------------------------------------------------------------------------

@@ -346,3 +346,55 @@ FROM (VALUES ('all'), ('known'), ('unknown')) s(subset) LEFT JOIN (
     LEFT JOIN part_model m5 ON m5.level = 'suffix2' AND m5.key = right(t.word, 2)
     WHERE t.line_id % 2 = 1)
   GROUP BY subset) c USING (subset)"""
+_PERCENT = f"100 * (excited + happy) / {_TOTAL}"
+_WEEK = "CAST(date_trunc('week', p.created_at AT TIME ZONE 'UTC') AS DATE)"
+REPOST_CASCADES = BASE.replace("WITH", "WITH RECURSIVE", 1) + """, walk AS (
+  SELECT post_id, repost_of AS up, [post_id] AS seen, 1 AS steps FROM posts WHERE repost_of IS NOT NULL
+  UNION ALL SELECT w.post_id, p.repost_of, list_append(w.seen, w.up), w.steps + 1 FROM walk w JOIN posts p ON p.post_id = w.up
+  WHERE p.repost_of IS NOT NULL AND NOT list_contains(w.seen, w.up)),
+ends AS (SELECT * FROM walk w WHERE up NOT IN (SELECT post_id FROM posts WHERE repost_of IS NOT NULL))
+SELECT e.up AS post_id, count(*) AS n_reposts, count(*) FILTER (WHERE steps = 1) AS n_direct, max(steps) AS depth,
+  count(DISTINCT r.author_id) AS n_authors, max(r.created_at) AS last_repost_at,
+  e.up IN (SELECT post_id FROM posts) AS in_feed, any_value(s.polarity) AS polarity
+FROM ends e JOIN posts r ON r.post_id = e.post_id LEFT JOIN polarity s ON s.post_id = e.up GROUP BY e.up"""
+PHRASE_MATCHES = BASE + """SELECT t.post_id, CAST(t.i - 1 AS BIGINT) AS idx, p.term, p.score FROM tok_idx t
+JOIN (SELECT term, score, string_split(term, '_') AS words FROM lexicon WHERE contains(term, '_')) p
+  ON t.toks[t.i] = p.words[1] AND t.toks[t.i : t.i + len(p.words) - 1] = p.words
+WHERE NOT list_contains(p.words, '')"""
+COPIED_TEXTS = BASE + """SELECT text, n_tokens, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
+  arg_min(post_id, (created_at, post_id)) AS first_post_id, min(created_at) AS first_at, max(created_at) AS last_at,
+  coalesce(sum(abs(polarity)), 0.0) AS mass
+FROM (SELECT o.post_id, o.author_id, o.created_at, len(kept) AS n_tokens, array_to_string(kept, ' ') AS text
+  FROM originals o JOIN (SELECT post_id, list_filter(toks, lambda x: NOT (starts_with(x, '@') OR starts_with(x, 'http://')
+    OR starts_with(x, 'https://'))) AS kept FROM tok_arrays) k USING (post_id) WHERE len(kept) > 0)
+LEFT JOIN polarity USING (post_id) GROUP BY text, n_tokens HAVING count(DISTINCT author_id) > 1"""
+LEXICON_TERM_USAGE_DRIFT = BASE + f"""SELECT term, week, occurrences, n_posts, share, share - lag(share) OVER (PARTITION BY term ORDER BY week) AS change
+FROM (SELECT g.term, g.week, count(u.post_id) AS occurrences, count(DISTINCT u.post_id) AS n_posts,
+  count(u.post_id) / nullif(sum(count(u.post_id)) OVER (PARTITION BY g.week), 0) AS share
+  FROM (SELECT term, week FROM (SELECT DISTINCT term FROM term_scores), (SELECT DISTINCT {_WEEK} AS week FROM posts p)) g
+  LEFT JOIN (SELECT t.term, t.post_id, {_WEEK} AS week FROM term_scores t JOIN posts p USING (post_id)) u USING (term, week)
+  GROUP BY g.term, g.week)"""
+AUTHOR_MOOD_DRIFT = BASE + f"""SELECT *, last_value(positive_percent IGNORE NULLS) OVER (PARTITION BY author_id ORDER BY week
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_percent
+FROM (SELECT author_id, week, n_scored, {SHARES}, {_PERCENT} AS positive_percent FROM (
+  SELECT p.author_id, {_WEEK} AS week, count(*) AS n_scored, {MASSES} FROM posts p JOIN polarity USING (post_id) GROUP BY ALL))"""
+LEXICON_EXPANSION = BASE + """SELECT term, n_posts, mean_polarity, CASE WHEN mean_polarity >= 0.5 THEN 1.0 WHEN mean_polarity > 0 THEN 0.5
+  WHEN mean_polarity <= -0.5 THEN -1.0 WHEN mean_polarity < 0 THEN -0.5 ELSE 0.0 END AS suggested_score
+FROM (SELECT term, count(*) AS n_posts, avg(polarity) AS mean_polarity FROM (SELECT DISTINCT term, post_id FROM adjectives)
+  JOIN originals USING (post_id) JOIN polarity USING (post_id)
+  WHERE term <> '' AND term NOT IN (SELECT term FROM lexicon) GROUP BY term)"""
+PLACE_KEYWORD_REPORT = BASE + f"""SELECT request_id, place, n_hits, n_scored, {SHARES}, {_PERCENT} AS positive_percent FROM (
+  SELECT h.request_id, n.name AS place, count(*) AS n_hits, count(polarity) AS n_scored, {MASSES}
+  FROM all_hits h JOIN posts p USING (post_id) LEFT JOIN polarity s USING (post_id)
+  LEFT JOIN (SELECT DISTINCT place_key, name FROM place_keys) n ON lower(regexp_replace(p.place, {_EDGE}, '', 'g')) = n.place_key
+  GROUP BY h.request_id, n.name)"""
+KEYWORD_MOOD_ALERTS = BASE + f""", days AS (SELECT query, day, n_scored, excited + happy AS good, excited + happy + upset + angry AS mass FROM (
+  SELECT q.query, CAST(p.created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_scored, {MASSES}
+  FROM (SELECT DISTINCT query, list_distinct(tokens) AS tokens FROM guard WHERE query_ok) q
+  JOIN post_sets p ON list_has_all(p.toks, q.tokens) JOIN polarity s ON s.post_id = p.post_id GROUP BY ALL))
+SELECT *, positive_percent - usual_percent AS change FROM (
+  SELECT d.query, d.day, d.n_scored, CAST(sum(b.n_scored) AS BIGINT) AS n_before,
+    100 * d.good / nullif(d.mass, 0) AS positive_percent, 100 * sum(b.good) / nullif(sum(b.mass), 0) AS usual_percent
+  FROM days d JOIN days b ON b.query = d.query AND b.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY d.query, d.day, d.n_scored, d.good, d.mass)
+WHERE n_scored >= 10 AND n_before >= 10 AND abs(positive_percent - usual_percent) >= 20 - 0.000001"""

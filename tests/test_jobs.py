@@ -107,3 +107,73 @@ def test_tag_levels(spark, text, position, tag):
     posts = spark.createDataFrame([(1, text)], "post_id bigint, content string")
     tagged = sc.tag_posts(posts, tg.fit_tag_model(lines))
     assert tagged.filter(f"idx = {position}").first().tag == tag
+
+
+def repost(post_id, of, author=1, minute=0):
+    return (post_id, NOON + dt.timedelta(minutes=minute), NOON, author, "h", "RT @h: x", "en", True, of, None)
+
+
+def test_repost_cascades_follow_chains_and_leave_loops(spark, folder):
+    write(spark, folder, "sense_lines", [(1, "s1\t0.5\t0\tgood#1")])
+    write(spark, folder, "tagged_lines", [(1, "c", "good_JJ")])
+    chain = [repost(k, k - 1, author=k % 3, minute=k) for k in range(2, 1002)]
+    loop = [repost(2001, 2002), repost(2002, 2001), repost(2003, 2001), repost(2004, 2004)]
+    absent = [repost(3001, 9999), repost(3002, 3001)]
+    write(spark, folder, "post_feed", [post(1, "good"), *chain, *loop, *absent])
+    got = {r.post_id: tuple(r)[1:] for r in batch.repost_cascades(spark, folder).collect()}
+    assert got == {
+        1: (1000, 1, 1000, 3, NOON + dt.timedelta(minutes=1001), True, 1.0),
+        9999: (2, 1, 2, 1, NOON, False, None),
+    }
+
+
+def test_phrases_need_consecutive_tokens(spark, folder):
+    lines = ["full_moon", "full_moon_tide", "moon_tide", "_moon", "full__moon", "Full_tide", "a b_c"]
+    write(spark, folder, "sense_lines", [(k, f"s{k}\t0.5\t0\t{term}#1") for k, term in enumerate(lines)])
+    texts = ["Full \n moon tide", "full, moon", "full_moon", None, "", "full moon full moon", "a b c full tide"]
+    write(spark, folder, "post_feed", [post(k, text) for k, text in enumerate(texts)])
+    got = sorted(tuple(r)[:3] for r in batch.phrase_matches(spark, folder).collect())
+    assert got == [(0, 0, "full_moon"), (0, 0, "full_moon_tide"), (0, 1, "moon_tide"), (5, 0, "full_moon"), (5, 2, "full_moon")]
+
+
+def test_copied_texts_ignore_mentions_links_and_case(spark, folder):
+    write(spark, folder, "sense_lines", [(1, "s1\t0.25\t0\tgood#1")])
+    write(spark, folder, "tagged_lines", [(1, "c", "good_JJ day_NN")])
+    texts = [("Good  day", 1), ("@you good day https://a.b", 2), ("good day", 2), ("good day!", 3), ("only me", 4), ("only me", 4), ("@a", 1), ("@b", 2)]
+    write(spark, folder, "post_feed", [post(k, text, author=author) for k, (text, author) in enumerate(texts)])
+    assert [tuple(r) for r in batch.copied_texts(spark, folder).collect()] == [("good day", 2, 3, 2, 0, NOON, NOON, 1.5)]
+
+
+def test_alerts_compare_a_day_with_the_calendar_week_before(spark, folder):
+    write(spark, folder, "sense_lines", [(1, "s1\t0.5\t0\tgood#1"), (2, "s2\t0\t0.5\tbad#1")])
+    write(spark, folder, "tagged_lines", [(1, "c", "good_JJ"), (2, "c", "bad_JJ")])
+    write(spark, folder, "search_requests", [(1, NOON, "s", "storm", None), (2, NOON, "s", "STORM storm", None)])
+    days = [(0, 10, 0), (6, 8, 2), (7, 5, 5), (8, 0, 10), (30, 0, 10)]
+    moods = [(day, mood) for day, good, bad in days for mood in ["good"] * good + ["bad"] * bad]
+    write(spark, folder, "post_feed", [post(k, f"storm {mood}", created=NOON + dt.timedelta(days=day)) for k, (day, mood) in enumerate(moods)])
+    got = sorted((r.day.day, r.n_scored, r.n_before, r.positive_percent, r.usual_percent) for r in batch.keyword_mood_alerts(spark, folder).collect())
+    # Day 0 is the 5th: the 11th meets the 5th, the 12th both, the 13th only the 11th and 12th; the last day has no week before.
+    assert got == [(11, 10, 10, 80.0, 100.0), (12, 10, 20, 50.0, 90.0), (13, 10, 20, 0.0, 65.0)]
+
+
+def test_keyword_report_and_scores_ignore_words_in_any_case(spark, folder):
+    write(spark, folder, "sense_lines", [(1, "s1\t0.5\t0\tgood#1"), (2, "s2\t0\t0.25\tbad#1")])
+    write(spark, folder, "tagged_lines", [(1, "c", "good_JJ"), (2, "c", "bad_JJ")])
+    write(spark, folder, "post_feed", [post(1, "storm good bad"), post(2, "storm good"), post(3, "nothing")])
+    scores = {tuple(r) for r in batch.score_posts_ignoring(spark, folder, ["GOOD", "good", "other"]).collect()}
+    assert scores == {(1, -0.5, 1)}
+    assert {tuple(r) for r in batch.score_posts_ignoring(spark, folder, []).collect()} == {(1, 0.5, 0), (2, 1.0, 0)}
+    report = batch.keyword_report(spark, folder, "Storm", excluded=["Good"]).first()
+    assert (report.n_hits, report.n_scored, report.upset) == (2, 1, 1.0)
+    assert batch.keyword_report(spark, folder, None).first().query_ok is False
+
+
+def test_polarity_model_judges_held_out_posts(spark, small_dir, folder):
+    judged = batch.polarity_model(spark, small_dir)
+    right, known = judged.filter("role = 'heldout'").selectExpr("count_if(label = predicted)", "count(label)").first()
+    assert known > 50 and right / known > 0.7
+    assert judged.filter("role = 'unscored' and label is not null or p_positive not between 0 and 1").count() == 0
+    write(spark, folder, "sense_lines", [(1, "s1\t0.5\t0\tgood#1")])
+    write(spark, folder, "tagged_lines", [(1, "c", "good_JJ")])
+    write(spark, folder, "post_feed", [post(1, "nothing"), post(2, "")])
+    assert [(r.post_id, r.role, r.p_positive) for r in batch.polarity_model(spark, folder).collect()] == [(1, "unscored", 0.5)]
