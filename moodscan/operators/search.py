@@ -174,7 +174,11 @@ def _measure_types(measures: dict[str, Column]) -> dict[str, str]:
 def search_hits(posts: DataFrame, requests: DataFrame, block: int = POSITION_BLOCK) -> DataFrame:
     """``(request_id, rank, post_id, created_at)``: each accepted request's newest ``page`` matches."""
     accepted = accepted_requests(requests)
-    matches = match_queries(posts, accepted.select("query", "tokens"))
+    return newest_matches(match_queries(posts, accepted.select("query", "tokens")), accepted, block)
+
+
+def newest_matches(matches: DataFrame, accepted: DataFrame, block: int = POSITION_BLOCK) -> DataFrame:
+    """``search_hits`` from matches (``query``, ``post_id``, ``created_at``) that are already known."""
     line = running_totals(
         _timeline(matches, accepted, {"n_match": F.lit(1).cast("bigint")}),
         "query",

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscan.functions.calendar import utc_day
+from moodscan.functions.calendar import date_label, utc_day
 from moodscan.operators import analytics as an
 from moodscan.operators import approx as ap
 from moodscan.operators import cascades, copies, drift, phrases
@@ -23,6 +23,7 @@ from moodscan.operators import polarity_model as pm
 from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import search as se
+from moodscan.operators import search_index as si
 from moodscan.operators import tagging as tg
 from moodscan.plans.workload import Workload
 from moodscan.sources import lexicon_text, store
@@ -459,6 +460,20 @@ def keyword_mood_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.keyword_mood_daily(w.posts, w.requests, w.polarity)
 
 
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index from words to original posts, stored by delivery date and read back."""
+    w = Workload(spark, tables_dir)
+    return si.read_index(spark, w.search_index_dir)
+
+
+def posts_search_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``posts_search``, found through the stored index instead of the post texts."""
+    w = Workload(spark, tables_dir)
+    accepted = se.accepted_requests(w.requests)
+    matches = si.match_indexed(si.read_index(spark, w.search_index_dir), w.posts, accepted)
+    return se.newest_matches(matches, accepted).withColumn("date_label", date_label(F.col("created_at")))
+
+
 def place_keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The uncapped report of every request, split by the place of its hits."""
     w = Workload(spark, tables_dir)

@@ -398,3 +398,8 @@ SELECT *, positive_percent - usual_percent AS change FROM (
   FROM days d JOIN days b ON b.query = d.query AND b.day BETWEEN d.day - 7 AND d.day - 1
   GROUP BY d.query, d.day, d.n_scored, d.good, d.mass)
 WHERE n_scored >= 10 AND n_before >= 10 AND abs(positive_percent - usual_percent) >= 20 - 0.000001"""
+SEARCH_INDEX = BASE + """SELECT token, batch, block, list(post_id ORDER BY post_id) AS post_ids FROM (
+  SELECT token, batch, post_id, CAST((row_number() OVER (PARTITION BY token, batch ORDER BY post_id) - 1) // 10000 AS INTEGER) AS block
+  FROM (SELECT DISTINCT t.token, o.post_id, CAST(o.ingested_at AT TIME ZONE 'UTC' AS DATE) AS batch FROM post_tokens t JOIN originals o USING (post_id)))
+GROUP BY token, batch, block"""
+POSTS_SEARCH_INDEXED = POSTS_SEARCH

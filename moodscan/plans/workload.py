@@ -19,6 +19,7 @@ from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import tagging as tg
 from moodscan.operators.mood import post_moods
+from moodscan.operators.search_index import add_to_index
 from moodscan.operators.sizing import small_side
 from moodscan.sources import store
 from moodscan.sources.tables import read_table, table_path
@@ -44,13 +45,17 @@ class Workload:
 
     def derived(self, name: str, source: str, write) -> DataFrame:
         """A table derived from the input table ``source``: ``write(path)`` stores it once for each version of the input."""
+        return self.spark.read.parquet(self.derived_path(name, source, write))
+
+    def derived_path(self, name: str, source: str, write) -> str:
+        """Where a derived table is stored; it is written first if need be."""
         version = store.files_version(self.spark, table_path(self.tables_dir, source))
         key = (self.spark.sparkContext.applicationId, name, version)
         if key not in _DERIVED:
             path = f"{self.run_dir}/{name}"
             write(path)
             _DERIVED[key] = path
-        return self.spark.read.parquet(_DERIVED[key])
+        return _DERIVED[key]
 
     # Inputs ------------------------------------------------------------------------------------------------
 
@@ -64,6 +69,11 @@ class Workload:
         stored = self.derived("posts", "post_feed", lambda path: po.write_posts(po.ingest_posts(self.feed), path))
         return stored.select(*po.POST_COLUMNS)
 
+    @cached_property
+    def search_index_dir(self) -> str:
+        """The stored index from words to posts."""
+        return self.derived_path("search_index", "post_feed", lambda path: add_to_index(self.posts, path))
+
     @cached_property
     def originals(self) -> DataFrame:
         return po.original_posts(self.posts)

@@ -10,7 +10,9 @@ import tempfile
 
 import pytest
 
+from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
+from moodscan.operators import search_index as si
 from moodscan.operators import tagging as tg
 from moodscan.plans import batch
 from moodscan.sources.tables import SCHEMAS, table_path
@@ -177,3 +179,18 @@ def test_polarity_model_judges_held_out_posts(spark, small_dir, folder):
     write(spark, folder, "tagged_lines", [(1, "c", "good_JJ")])
     write(spark, folder, "post_feed", [post(1, "nothing"), post(2, "")])
     assert [(r.post_id, r.role, r.p_positive) for r in batch.polarity_model(spark, folder).collect()] == [(1, "unscored", 0.5)]
+
+
+def test_index_grows_by_batch_and_cuts_long_lists(spark, folder):
+    days = [NOON + dt.timedelta(days=k // 5, hours=k) for k in range(20)]
+    rows = [post(k << 43, f"storm word{k % 3}", created=day, ingested=day) for k, day in enumerate(days)]
+    posts = po.ingest_posts(spark.createDataFrame([*rows, rows[0]], SCHEMAS["post_feed"]))
+    blocks = {(r.token, r.batch, r.block): r.post_ids for r in si.index_rows(posts, block_posts=3).collect()}
+    for batch_day in {day.date() for day in days}:
+        ids = [k << 43 for k, day in enumerate(days) if day.date() == batch_day]
+        assert [blocks["storm", batch_day, n // 3] for n in range(0, len(ids), 3)] == [ids[n : n + 3] for n in range(0, len(ids), 3)]
+    si.add_to_index(posts, f"{folder}/whole")
+    for day in [*sorted({day.date() for day in days}), days[0].date()]:
+        si.add_to_index(posts.filter(po.utc_day(po.F.col("ingested_at")) == day), f"{folder}/steps")
+    whole, steps = (sorted(map(tuple, si.read_index(spark, f"{folder}/{name}").collect())) for name in ("whole", "steps"))
+    assert whole == steps and whole
