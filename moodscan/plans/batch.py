@@ -24,6 +24,7 @@ from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import search as se
 from moodscan.operators import search_index as si
+from moodscan.operators import sequence_tagging as sq
 from moodscan.operators import tagging as tg
 from moodscan.plans.workload import Workload
 from moodscan.sources import lexicon_text, store
@@ -78,6 +79,15 @@ def pos_tag_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workload(spark, tables_dir).tagged
 
 
+def sequence_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags of every post chosen as a whole, next to those given by hand; the learned model is stored for later posts."""
+    w = Workload(spark, tables_dir)
+    tokens = tg.training_tokens(w.lines)
+    counts = w.derived("sequence_words", "tagged_lines", lambda path: store.save(sq.count_words(tokens), path))
+    follows = w.derived("sequence_transitions", "tagged_lines", lambda path: store.save(sq.count_transitions(tokens), path))
+    return sq.with_gold_tags(sq.tag_sequences(w.posts, counts, follows), w.posts, w.table("gold_tags"))
+
+
 def tag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     return tg.tag_distribution(tg.training_tokens(w.lines), w.tagged)

@@ -52,6 +52,10 @@ SEARCH_REQUESTS = T.StructType(
     ]
 )
 
+GOLD_TAGS = T.StructType(
+    [T.StructField("post_id", T.LongType()), T.StructField("tags", T.ArrayType(T.StringType()))]
+)
+
 SCHEMAS = {
     "post_feed": POST_FEED,
     "tagged_lines": TAGGED_LINES,
@@ -59,6 +63,7 @@ SCHEMAS = {
     "lexicon_terms": LEXICON_TERMS,
     "places": PLACES,
     "search_requests": SEARCH_REQUESTS,
+    "gold_tags": GOLD_TAGS,
 }
 
 

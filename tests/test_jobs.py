@@ -194,3 +194,16 @@ def test_index_grows_by_batch_and_cuts_long_lists(spark, folder):
         si.add_to_index(posts.filter(po.utc_day(po.F.col("ingested_at")) == day), f"{folder}/steps")
     whole, steps = (sorted(map(tuple, si.read_index(spark, f"{folder}/{name}").collect())) for name in ("whole", "steps"))
     assert whole == steps and whole
+
+
+def test_sequence_tagging_uses_the_tags_around(spark, folder):
+    lines = ["the_DT light_NN", "the_DT man_NN", "a_DT light_JJ man_NN", "a_DT light_JJ cup_NN", "they_PRP light_VB it_PRP", "they_PRP see_VB it_PRP"]
+    write(spark, folder, "tagged_lines", [(k, "c", line) for k, line in enumerate(lines * 5)])
+    write(spark, folder, "post_feed", [post(1, "They light it"), post(2, "the light man"), post(3, "the LIGHT"), post(4, None), post(5, "")])
+    write(spark, folder, "gold_tags", [(1, ["PRP", None, "PRP"]), (2, ["DT"]), (9, ["NN"])])
+    got = {(r.post_id, r.idx): (r.tag, r.gold_tag) for r in batch.sequence_tagging(spark, folder).collect()}
+    assert [got[1, k] for k in range(3)] == [("PRP", "PRP"), ("VB", None), ("PRP", "PRP")]
+    assert [got[2, k] for k in range(3)] == [("DT", None), ("JJ", None), ("NN", None)]
+    assert [got[3, k][0] for k in range(2)] == ["DT", "JJ"] and len(got) == 8
+    write(spark, folder, "tagged_lines", [(1, "c", None)])
+    assert {r.tag for r in batch.sequence_tagging(spark, folder).collect()} == {"NN"}
