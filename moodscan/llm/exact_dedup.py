@@ -71,6 +71,7 @@ def deduplicate(docs: DataFrame, digest: Column | None = None) -> DataFrame:
     are counted each. Without rows the result is empty.
     """
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
     compared = without_spaces(F.col("text"))
     hashed = F.sha2(compared, 256) if digest is None else digest
     folder = store.new_run_dir(spark, "exact-dedup")
@@ -100,8 +101,9 @@ def deduplicate(docs: DataFrame, digest: Column | None = None) -> DataFrame:
         ),
         f"{folder}/hits",
     )
-    originals = texts.filter("doc_id = keep_id").groupBy("digest").agg(F.min("compared").alias("original"))
-    differing = texts.join(originals, "digest").filter("compared <> original").select("digest").distinct()
+    # Equal texts are reduced within each task, so a text with very many copies doesn't meet itself in one.
+    extremes = texts.groupBy("digest").agg(F.min("compared").alias("least"), F.max("compared").alias("most"))
+    differing = extremes.filter("least <> most").select("digest")
     result = members.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_digest")
     )

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -77,6 +77,12 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system in which Spark itself would write it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def write_index(uri: str, keys: np.ndarray, bounds: np.ndarray, kind: str) -> None:
     """Index of documents with ascending ``keys``, of which document i has the ids from bounds[i] to bounds[i + 1].
 
@@ -143,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0, fol
     """
     spark = docs.sparkSession
     folder = folder or store.new_run_dir(spark, "token-files")
-    target = folder if ":" in folder else f"file://{folder}"
+    target = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer_file)
