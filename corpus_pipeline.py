@@ -28,7 +28,7 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; null and empty texts have a score too, and repeated rows share it."""
     weights = jobs.toxicity_weights(docs, _labels(spark, tables_dir))
     return docs.filter(toxicity(F.col("text"), weights) < jobs.TOXIC_FROM)
 
@@ -40,29 +40,29 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     repeated = decided.filter("kept").groupBy("doc_id").count().filter("count > 1")
     if repeated.isEmpty():
         return left
-    longest = F.max_by(F.struct(*docs.columns), F.length("text")).alias("row")
+    longest = F.max_by(F.struct(*docs.columns), F.coalesce(F.length("text"), F.lit(0))).alias("row")
     once = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id", without_spaces(F.col("text"))).agg(longest)
     return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each class of near copies."""
+    """The first document of each class of near copies; rows without words or text belong to no class and stay."""
     copies = link_near_copies(docs).filter("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them whole; rows that repeat an id share what it takes of them."""
-    taken = mix(docs, jobs.quality_weights(_labels(spark, tables_dir))).groupBy(F.col("doc_id").alias("taken_id"))
-    taken = taken.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).filter("copies > 0")
+    taken = mix(docs, jobs.quality_weights(_labels(spark, tables_dir))).groupBy(F.col("doc_id").alias("_taken_id"))
+    taken = taken.agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).filter("_copies > 0")
     place = F.row_number().over(W.partitionBy("doc_id").orderBy("doc_id"))
-    times = F.expr("cast(copies div rows + if(place <= copies % rows, 1, 0) as int)")
-    placed = docs.withColumn("place", place).join(taken, F.col("doc_id") == F.col("taken_id"))
-    return placed.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    times = F.expr("cast(_copies div _rows + if(_place <= _copies % _rows, 1, 0) as int)")
+    placed = docs.withColumn("_place", place).join(taken, F.col("doc_id") == F.col("_taken_id"))
+    return placed.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_time")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of token ids."""
+    """Training sequences of token ids; an empty or null text still has its closing id, and repeated rows are packed each."""
     return pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), remembered_pieces=PACKING_REMEMBERS)
 
 
