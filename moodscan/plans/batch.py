@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodscan.functions.calendar import date_label, utc_day
 from moodscan.operators import analytics as an
 from moodscan.operators import approx as ap
-from moodscan.operators import cascades, copies, drift, phrases
+from moodscan.operators import cascades, copies, drift, influence, judgements, phrases, suggestions
 from moodscan.operators import lexicon as lex
 from moodscan.operators import mood as md
 from moodscan.operators import places as pl
@@ -348,6 +348,30 @@ def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cascades.repost_cascades(w.posts, w.polarity)
 
 
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far others pass on each account's posts; reposts by influential accounts count for more."""
+    return influence.account_influence(Workload(spark, tables_dir).posts)
+
+
+def scoring_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well both lexicons agree with what people read in the posts; only judged posts are scored."""
+    w = Workload(spark, tables_dir)
+    truths = store.save(judgements.post_truths(w.table("post_labels"), w.posts), f"{w.run_dir}/truths")
+    judged = posts_of(truths, w.posts)
+    polarities = [sc.post_polarity(w.term_scores_of(judged, lexicon)) for lexicon in (w.lexicon, w.supplied_lexicon)]
+    return judgements.scoring_accuracy(truths, an.compare_lexicons(*polarities))
+
+
+def lexicon_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon corrected from judged posts of odd days (UTC), stored for scoring; the other days are left for tests."""
+    w = Workload(spark, tables_dir)
+    odd_days = w.posts.filter(F.dayofmonth(utc_day(F.col("created_at"))) % 2 == 1)
+    truths = store.save(judgements.post_truths(w.table("post_labels"), odd_days), f"{w.run_dir}/training-truths")
+    tagged = tg.apply_tag_model(sc.tokens_with_context(posts_of(truths, w.posts)), w.model, small_levels=w.small_model_levels)
+    tuned = judgements.tune_lexicon(w.lexicon, sc.adjective_terms(tagged), truths)
+    return store.save(tuned, f"{w.run_dir}/tuned-lexicon")
+
+
 def phrase_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-word lexicon terms in posts."""
     w = Workload(spark, tables_dir)
@@ -496,6 +520,12 @@ def keyword_mood_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.keyword_mood_alerts(w.posts, w.requests, w.polarity)
 
 
+def search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each searched word that no original post holds, the most used word one character away."""
+    w = Workload(spark, tables_dir)
+    return suggestions.suggest_words(w.originals, w.requests)
+
+
 def search_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.request_stats(Workload(spark, tables_dir).requests)
 

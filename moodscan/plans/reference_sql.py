@@ -403,3 +403,31 @@ SEARCH_INDEX = BASE + """SELECT token, batch, block, list(post_id ORDER BY post_
   FROM (SELECT DISTINCT t.token, o.post_id, CAST(o.ingested_at AT TIME ZONE 'UTC' AS DATE) AS batch FROM post_tokens t JOIN originals o USING (post_id)))
 GROUP BY token, batch, block"""
 POSTS_SEARCH_INDEXED = POSTS_SEARCH
+SCORING_ACCURACY = BASE + f""", compared AS ({LEXICON_COMPARISON_SCORES}),
+votes AS (SELECT post_id, lower(regexp_replace(label, {_EDGE}, '', 'g')) AS vote FROM (SELECT *, row_number() OVER (
+  PARTITION BY post_id, annotator ORDER BY labelled_at DESC, label_id DESC) AS rn FROM post_labels) WHERE rn = 1),
+ranked AS (SELECT post_id, vote, rank() OVER (PARTITION BY post_id ORDER BY count(*) DESC) AS place FROM votes
+  WHERE vote IN ('positive', 'neutral', 'negative') GROUP BY post_id, vote),
+truths AS (SELECT post_id, min(vote) AS truth FROM ranked WHERE place = 1 AND post_id IN (SELECT post_id FROM posts)
+  GROUP BY post_id HAVING count(*) = 1),
+readings AS (SELECT x.lexicon, t.truth, CASE sign(if(x.lexicon = 'built', polarity_built, polarity_supplied)) WHEN 1 THEN 'positive'
+  WHEN -1 THEN 'negative' ELSE 'neutral' END AS read FROM truths t LEFT JOIN compared USING (post_id), (VALUES ('built'), ('supplied')) x(lexicon))
+SELECT x.lexicon, v.truth, count(r.truth) FILTER (r.truth = v.truth) AS n_posts,
+  count(*) FILTER (r.truth = v.truth AND read = 'positive') AS n_positive, count(*) FILTER (r.truth = v.truth AND read = 'neutral') AS n_neutral,
+  count(*) FILTER (r.truth = v.truth AND read = 'negative') AS n_negative,
+  count(*) FILTER (r.truth = v.truth AND read = v.truth) / nullif(count(*) FILTER (r.truth = v.truth), 0) AS recall,
+  count(*) FILTER (r.truth = v.truth AND read = v.truth) / nullif(count(*) FILTER (read = v.truth), 0) AS precision
+FROM (VALUES ('built'), ('supplied')) x(lexicon) CROSS JOIN (VALUES ('positive'), ('neutral'), ('negative')) v(truth)
+LEFT JOIN readings r ON r.lexicon = x.lexicon GROUP BY x.lexicon, v.truth"""
+SEARCH_SUGGESTIONS = BASE + """, known AS (SELECT token, count(DISTINCT post_id) AS n_posts FROM post_tokens
+  WHERE post_id IN (SELECT post_id FROM originals) GROUP BY token),
+missing AS (SELECT word, count(DISTINCT request_id) AS n_requests FROM (SELECT request_id, unnest(tokens) AS word FROM guard WHERE query_ok)
+  WHERE word NOT IN (SELECT token FROM known) GROUP BY word),
+close AS (SELECT word, token, n_posts FROM missing JOIN known ON abs(length(word) - length(token)) <= 1
+  AND len(list_filter(generate_series(0, length(word)), lambda i: left(word, i) = left(token, i) AND (
+    (length(word) = length(token) AND substr(word, i + 2) = substr(token, i + 2))
+    OR (length(word) < length(token) AND substr(word, i + 1) = substr(token, i + 2))
+    OR (length(word) > length(token) AND substr(word, i + 2) = substr(token, i + 1))))) > 0)
+SELECT word, any_value(n_requests) AS n_requests, count(token) AS n_candidates,
+  first(token ORDER BY n_posts DESC, token) AS suggestion, coalesce(max(n_posts), 0) AS n_posts
+FROM missing LEFT JOIN close USING (word) GROUP BY word"""

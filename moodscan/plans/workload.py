@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodscan.operators import lexicon as lex
 from moodscan.operators import places as pl
@@ -43,9 +44,13 @@ class Workload:
     def run_dir(self) -> str:
         return store.new_run_dir(self.spark, "run")
 
-    def derived(self, name: str, source: str, write) -> DataFrame:
-        """A table derived from the input table ``source``: ``write(path)`` stores it once for each version of the input."""
-        return self.spark.read.parquet(self.derived_path(name, source, write))
+    def derived(self, name: str, source: str, write, schema: StructType | None = None) -> DataFrame:
+        """A table derived from the input table ``source``: ``write(path)`` stores it once for each version of the input.
+
+        A partitioned table without rows has no files to tell its columns, so it needs a ``schema``.
+        """
+        path = self.derived_path(name, source, write)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def derived_path(self, name: str, source: str, write) -> str:
         """Where a derived table is stored; it is written first if need be."""
@@ -66,7 +71,8 @@ class Workload:
     @cached_property
     def posts(self) -> DataFrame:
         """The clean posts table, stored partitioned by created date."""
-        stored = self.derived("posts", "post_feed", lambda path: po.write_posts(po.ingest_posts(self.feed), path))
+        posts = po.ingest_posts(self.feed)
+        stored = self.derived("posts", "post_feed", lambda path: po.write_posts(posts, path), posts.schema)
         return stored.select(*po.POST_COLUMNS)
 
     @cached_property

@@ -56,6 +56,16 @@ GOLD_TAGS = T.StructType(
     [T.StructField("post_id", T.LongType()), T.StructField("tags", T.ArrayType(T.StringType()))]
 )
 
+POST_LABELS = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("annotator", T.StringType()),
+        T.StructField("labelled_at", T.TimestampType()),
+        T.StructField("label", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "post_feed": POST_FEED,
     "tagged_lines": TAGGED_LINES,
@@ -64,6 +74,7 @@ SCHEMAS = {
     "places": PLACES,
     "search_requests": SEARCH_REQUESTS,
     "gold_tags": GOLD_TAGS,
+    "post_labels": POST_LABELS,
 }
 
 

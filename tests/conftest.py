@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("post_feed", "tagged_lines", "sense_lines", "lexicon_terms", "places", "search_requests")
+TABLES = ("post_feed", "tagged_lines", "sense_lines", "lexicon_terms", "places", "search_requests", "post_labels")
 
 
 def data_root() -> str:

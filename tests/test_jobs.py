@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 
+from moodscan.operators import judgements
 from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import search_index as si
@@ -207,3 +209,57 @@ def test_sequence_tagging_uses_the_tags_around(spark, folder):
     assert [got[3, k][0] for k in range(2)] == ["DT", "JJ"] and len(got) == 8
     write(spark, folder, "tagged_lines", [(1, "c", None)])
     assert {r.tag for r in batch.sequence_tagging(spark, folder).collect()} == {"NN"}
+
+
+def test_influence_solves_the_equations(spark, folder):
+    # Accounts 1 and 2 repost each other, 3 reposts 1 twice and 2 once, 4 reposts only itself, 5 a post that is not there.
+    rows = [post(k, "a", author=k) for k in range(1, 6)]
+    links = [(1, 2), (2, 1), (3, 1), (3, 1), (3, 2), (4, 4), (5, 99)]
+    rows += [repost(10 + k, of, author=author) for k, (author, of) in enumerate(links)]
+    write(spark, folder, "post_feed", [*rows, rows[6]])
+    got = {r.author_id: r for r in batch.account_influence(spark, folder).collect()}
+    assert {k: (r.n_reposts, r.n_reposters) for k, r in got.items()} == {1: (3, 2), 2: (2, 2), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+    moves = np.full((5, 5), 1 / 5)
+    moves[:, 0], moves[:, 1], moves[:, 2] = [0, 1, 0, 0, 0], [1, 0, 0, 0, 0], [2 / 3, 1 / 3, 0, 0, 0]
+    exact = np.linalg.solve(np.eye(5) - 0.85 * moves, np.full(5, 0.15 / 5))
+    assert np.allclose([got[k].influence for k in range(1, 6)], exact, rtol=1e-3)
+    write(spark, folder, "post_feed", [])
+    assert batch.account_influence(spark, folder).count() == 0
+
+
+def label(label_id, post_id, annotator, vote, hour=0):
+    """A made-up judgement of a post."""
+    return (label_id, post_id, annotator, NOON + dt.timedelta(hours=hour), vote)
+
+
+def test_truths_need_one_most_frequent_vote(spark, folder):
+    votes = [
+        label(1, 1, "a", "negative"), label(2, 1, "a", " Positive ", hour=1), label(3, 1, "b", "positive"), label(4, 1, "c", "neutral"),
+        label(5, 2, "a", "positive"), label(6, 2, "b", "negative"), label(7, 3, "a", "positive"), label(8, 3, "a", None),
+        label(9, 4, "a", "unsure"), label(10, 4, "b", "NEGATIVE"), label(11, 99, "a", "positive"),
+    ]
+    labels = spark.createDataFrame(votes, SCHEMAS["post_labels"])
+    posts = spark.createDataFrame([(k,) for k in range(1, 6)], "post_id long")
+    assert {tuple(r) for r in judgements.post_truths(labels, posts).collect()} == {(1, "positive"), (4, "negative")}
+
+
+def test_tuned_lexicon_follows_judged_posts(spark, folder):
+    write(spark, folder, "sense_lines", [(1, "s1\t0.5\t0\tsick#1"), (2, "s2\t0\t0.5\tbad#1")])
+    write(spark, folder, "tagged_lines", [(k, "c", f"{word}_JJ") for k, word in enumerate(("sick", "bad", "lit"))])
+    # The first three posts are of the 5th and train; the last is of the 6th.
+    write(spark, folder, "post_feed", [post(1, "sick sick"), post(2, "sick"), post(3, "lit"), post(4, "bad", created=NOON + dt.timedelta(days=1))])
+    write(spark, folder, "post_labels", [label(k, k, "a", vote) for k, vote in enumerate(("negative", "negative", "positive", "positive"), start=1)])
+    got = {r.term: (r.built_score, r.n_posts, r.tuned_score) for r in batch.lexicon_tuning(spark, folder).collect()}
+    assert got == {"sick": (1.0, 2, -1 / 3), "lit": (None, 1, 0.5), "bad": (-1.0, 0, -1.0)}
+
+
+def test_suggestions_are_one_character_away(spark, folder):
+    texts = ["cart", "cat cat", "cat", "at", "cab", "caté", "dog"]
+    passed_on = (*post(99, "RT @x: caz")[:7], None, None, None)
+    write(spark, folder, "post_feed", [*(post(k, text) for k, text in enumerate(texts)), passed_on])
+    asked = ["caz", "CAZ caz", "catè", "zzzzz", "dog", "#dog", "xy"]
+    write(spark, folder, "search_requests", [(k, NOON, "s", text, None) for k, text in enumerate(asked)])
+    got = {r.word: tuple(r)[1:] for r in batch.search_suggestions(spark, folder).collect()}
+    assert got == {
+        "caz": (2, 2, "cat", 2), "catè": (1, 2, "cat", 2), "zzzzz": (1, 0, None, 0), "#dog": (1, 1, "dog", 1),
+    }
