@@ -45,7 +45,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_weights(docs: DataFrame, labels: DataFrame) -> toxicity.Weights:
     """Model learned from the labelled documents that are not held out."""
     known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs.select("doc_id", "text"), known)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

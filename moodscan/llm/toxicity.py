@@ -107,15 +107,17 @@ def score_texts(texts: pa.Array, weights: Weights) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(np.concatenate([np.empty(0), *totals]), -35, 35)))
 
 
-def fit(texts: DataFrame, sample_rows: int = 6_000) -> Weights:
-    """Weights learned from labelled texts (columns ``doc_id``, ``text``, ``toxic``).
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> Weights:
+    """Weights learned from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) judge.
 
-    At most ``sample_rows`` rows are used, up to a quarter of them toxic: those with the smallest hash of their id, so
-    reruns agree. The fit is one task over that bounded sample. Rows without a label are ignored; without any labelled
-    row every text scores 0.5.
+    At most ``sample_rows`` texts are used, up to a quarter of them toxic: those with the smallest hash of their id, so
+    reruns agree. They are chosen by id before any text is read, and the fit is one task over that bounded sample. Rows
+    without a label are ignored, of rows that repeat an id the least text counts; without any labelled row every text
+    scores 0.5.
     """
     rank = F.xxhash64(F.col("doc_id"))
-    labelled = texts.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), rank.alias("rank"))
+    labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), rank.alias("rank")).distinct()
+    labelled = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic = labelled.filter("toxic = 1").orderBy("rank", "doc_id").limit(sample_rows // 4)
     clean = labelled.filter("toxic = 0").orderBy("rank", "doc_id").limit(sample_rows - sample_rows // 4)
 
@@ -132,7 +134,8 @@ def fit(texts: DataFrame, sample_rows: int = 6_000) -> Weights:
         yield pa.RecordBatch.from_arrays([*parts, pa.array([weights.bias])], ["grams", "values", "bias"])
 
     fields = pa.schema([("rank", pa.int64()), ("toxic", pa.int32()), ("grams", pa.binary())])
-    sample = toxic.unionByName(clean).repartition("doc_id").select("rank", "toxic", "text")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id")
+    sample = chosen.groupBy("doc_id", "rank", "toxic").agg(F.min("text").alias("text")).select("rank", "toxic", "text")
     sets = sample.mapInArrow(featurise, "rank long, toxic int, grams binary")
     found = sets.repartition(1).mapInArrow(learn, "grams binary, values binary, bias double").head()
     if found is None:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -23,6 +23,8 @@ from moodscan.sources import store
 
 SHARD_ROWS = 4_096
 BLOCK_QUERIES = 512
+# Blocks of queries that one key brings together with a tree.
+GROUP_BLOCKS = 16
 _LEAF_ROWS = 128
 _LONG = 1 << 63
 # Enough for the inner product of any two vectors of doubles.
@@ -121,11 +123,24 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
     usable = (F.size("embedding") > 0) & finite
     hashed = F.xxhash64("vec_id")
 
-    def grouped(rows: DataFrame, size: int) -> DataFrame:
+    def grouped(rows: DataFrame, parts: int) -> DataFrame:
         rows = rows.filter(usable).select("vec_id", "embedding", F.size("embedding").alias("length"))
-        parts = max(1, -(-rows.count() // size))
         return rows.withColumn("part", F.pmod(hashed, F.lit(parts)).cast("int"))
 
+    n_shards = max(1, -(-vectors.filter(usable).count() // SHARD_ROWS))
+    n_blocks = max(1, -(-queries.filter(usable).count() // BLOCK_QUERIES))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def numbers(last: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(last)))
+
+    def meet(blocks: DataFrame, trees: DataFrame) -> DataFrame:
+        """Every block of queries with every tree for its length, a group of blocks and one tree at a time."""
+        keys = ["length", "shard", "blocks"]
+        blocks = blocks.select("length", "queries", F.expr(f"block div {GROUP_BLOCKS}").cast("int").alias("blocks"), numbers(n_shards - 1).alias("shard"))
+        trees = trees.select("length", "shard", "tree", numbers((n_blocks - 1) // GROUP_BLOCKS).alias("blocks"))
+        return blocks.repartition(tasks, *keys).join(trees.repartition(tasks, *keys), keys).select("tree", "queries")
+
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         tree = Tree.build(rows["vec_id"].to_numpy(), _whole_numbers(rows["embedding"]))
         return pd.DataFrame({"length": rows["length"][:1], "shard": rows["part"][:1], "tree": [pickle.dumps(tree)]})
@@ -134,9 +149,9 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
         block = (rows["vec_id"].to_numpy(), _whole_numbers(rows["embedding"]), None)
         return pd.DataFrame({"length": rows["length"][:1], "block": rows["part"][:1], "queries": [pickle.dumps(block)]})
 
-    trees = grouped(vectors, SHARD_ROWS).groupBy("length", "part").applyInPandas(build, "length int, shard int, tree binary")
+    trees = grouped(vectors, n_shards).groupBy("length", "part").applyInPandas(build, "length int, shard int, tree binary")
     trees = store.save(trees, f"{folder}/trees")
-    blocks = grouped(queries, BLOCK_QUERIES).groupBy("length", "part")
+    blocks = grouped(queries, n_blocks).groupBy("length", "part")
     blocks = store.save(blocks.applyInPandas(pack, "length int, block int, queries binary"), f"{folder}/queries")
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,8 +168,8 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
 
     found_columns = "query_id long, vec_id long, score long, wide binary"
     home = trees.groupBy("length").agg(F.min("shard").alias("shard"))
-    first = blocks.join(trees.join(home, ["length", "shard"]), "length").repartition("length", "block")
-    first_found = store.save(first.select("tree", "queries").mapInPandas(search, found_columns), f"{folder}/first")
+    first = meet(blocks, trees.join(home, ["length", "shard"]))
+    first_found = store.save(first.mapInPandas(search, found_columns), f"{folder}/first")
 
     def raise_bars(_: tuple, block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0].copy()
@@ -164,12 +179,12 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
         row["queries"] = pickle.dumps((ids, points, full.loc[known, "min"].to_dict()))
         return row.to_frame().T
 
-    part_of = grouped(queries, BLOCK_QUERIES).select(F.col("vec_id").alias("query_id"), "length", F.col("part").alias("block"))
+    part_of = grouped(queries, n_blocks).select(F.col("vec_id").alias("query_id"), "length", F.col("part").alias("block"))
     bars = first_found.join(part_of, "query_id")
     barred = blocks.groupBy("length", "block").cogroup(bars.groupBy("length", "block"))
     barred = store.save(barred.applyInPandas(raise_bars, "length int, block int, queries binary"), f"{folder}/barred")
-    others = barred.join(trees.join(home, ["length", "shard"], "left_anti"), "length").repartition("block", "shard")
-    found = others.select("tree", "queries").mapInPandas(search, found_columns).unionByName(first_found)
+    others = meet(barred, trees.join(home, ["length", "shard"], "left_anti"))
+    found = others.mapInPandas(search, found_columns).unionByName(first_found)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), F.desc("wide"), "vec_id"))
     score = F.when(F.col("wide").isNull(), F.col("score")).alias("score")
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)

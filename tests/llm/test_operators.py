@@ -242,7 +242,7 @@ def test_toxicity_tells_held_out_texts_apart(spark):
     # The rude words are made up for this test.
     rows = [(k, words(60, k) + (" grubnik, zlorp" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(600)]
     texts = spark.createDataFrame([*rows, (600, None, None), (601, "", 0)], "doc_id long, text string, toxic int")
-    weights = toxicity.fit(texts.filter("doc_id < 400"))
+    weights = toxicity.fit(texts, texts.filter("doc_id < 400"))
     scored = texts.filter("doc_id >= 400").withColumn("score", toxicity.toxicity(F.col("text"), weights)).collect()
     assert np.mean([(r.score >= 0.7) == bool(r.toxic) for r in scored]) > 0.95
-    assert toxicity.fit(texts.filter("toxic is null")).bias == 0.0
+    assert toxicity.fit(texts, texts.filter("toxic is null")).bias == 0.0
