@@ -22,16 +22,14 @@ from moodscan.operators import tagging
 
 def tokens_with_context(posts: DataFrame) -> DataFrame:
     """``(post_id, idx, token, prev, next)`` for every token of every post; ``<s>``/``</s>`` at the edges."""
+    tokens, size = F.col("_toks"), F.size("_toks")
+    previous = F.slice(F.concat(F.array(F.lit(tagging.START)), tokens), F.lit(1), size)
+    following = F.slice(F.concat(tokens, F.array(F.lit(tagging.END))), F.lit(2), size)
+    around = F.arrays_zip(tokens.alias("token"), previous.alias("prev"), following.alias("next"))
     return (
         posts.select("post_id", token_array(F.col("content")).alias("_toks"))
-        .select("post_id", "_toks", F.posexplode("_toks").alias("idx", "token"))
-        .select(
-            "post_id",
-            F.col("idx").cast("bigint").alias("idx"),
-            "token",
-            F.coalesce(F.get("_toks", F.col("idx") - 1), F.lit(tagging.START)).alias("prev"),
-            F.coalesce(F.get("_toks", F.col("idx") + 1), F.lit(tagging.END)).alias("next"),
-        )
+        .select("post_id", F.posexplode(around).alias("idx", "_t"))
+        .select("post_id", F.col("idx").cast("bigint").alias("idx"), "_t.token", "_t.prev", "_t.next")
     )
 
 

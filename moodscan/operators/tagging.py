@@ -17,7 +17,7 @@ look-up is a left join against one model level, broadcast when that level is pro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscan.functions.text import split_white_space, suffix
@@ -139,6 +139,23 @@ def select_model(counts: DataFrame) -> DataFrame:
     )
 
 
+def telling_rows(model: DataFrame) -> DataFrame:
+    """The rows of a counted model that can change a tag; tagging with them alone gives the same tags.
+
+    Most pairs of words only repeat the tag that the word has anyway. A row for a word and the next one is left out if it
+    does, and one for a word and the previous one if no row for the next one is left for that word either.
+    """
+    usual = model.filter("level = 'word'").select(F.col("key").alias("_word"), F.col("tag").alias("_usual"))
+    word = F.when(F.col("level") == "prev_word", F.substring_index("key", " ", -1)).otherwise(F.substring_index("key", " ", 1))
+    pairs = model.filter(F.col("level").isin(*PAIR_LEVELS)).withColumn("_word", word).join(usual, "_word", "left")
+    differs = ~F.col("tag").eqNullSafe(F.col("_usual"))
+    by_next = pairs.filter((F.col("level") == "word_next") & differs)
+    varied = by_next.select("_word").distinct().withColumn("_varied", F.lit(True))
+    by_previous = pairs.filter("level = 'prev_word'").join(varied, "_word", "left").filter(differs | F.col("_varied"))
+    rest = model.filter(~F.col("level").isin(*PAIR_LEVELS))
+    return rest.unionByName(by_next.select(model.columns)).unionByName(by_previous.select(model.columns))
+
+
 def fit_tag_model(lines: DataFrame) -> DataFrame:
     """Count the tag model from a tagged corpus."""
     return select_model(tag_counts(training_tokens(distinct_lines(lines))))
@@ -183,10 +200,8 @@ def tag_distribution(corpus_tokens: DataFrame, post_tags: DataFrame) -> DataFram
         post_tags.select(F.lit("posts").alias("source"), "tag")
     )
     counts = both.groupBy("source", "tag").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("source").agg(F.sum("n").alias("_total"))
-    return counts.join(F.broadcast(totals), "source").select(
-        "source", "tag", "n", (F.col("n") / F.col("_total")).alias("share")
-    )
+    total = F.sum("n").over(Window.partitionBy("source"))
+    return counts.select("source", "tag", "n", (F.col("n") / total).alias("share"))
 
 
 def tagger_accuracy(lines: DataFrame, is_training: F.Column) -> DataFrame:

@@ -367,7 +367,7 @@ def lexicon_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     odd_days = w.posts.filter(F.dayofmonth(utc_day(F.col("created_at"))) % 2 == 1)
     truths = store.save(judgements.post_truths(w.table("post_labels"), odd_days), f"{w.run_dir}/training-truths")
-    tagged = tg.apply_tag_model(sc.tokens_with_context(posts_of(truths, w.posts)), w.model, small_levels=w.small_model_levels)
+    tagged = tg.apply_tag_model(sc.tokens_with_context(posts_of(truths, w.posts)), w.tagger, small_levels=w.small_model_levels)
     tuned = judgements.tune_lexicon(w.lexicon, sc.adjective_terms(tagged), truths)
     return store.save(tuned, f"{w.run_dir}/tuned-lexicon")
 

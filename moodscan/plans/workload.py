@@ -126,14 +126,19 @@ class Workload:
 
     @cached_property
     def model(self) -> DataFrame:
-        """The counted tag model, stored as a table for the tagging joins."""
+        """The counted tag model, stored as a table."""
         return self.derived(
             "tag_model", "tagged_lines", lambda path: store.save(tg.fit_tag_model(self.lines), path)
         )
 
+    @cached_property
+    def tagger(self) -> DataFrame:
+        """The rows of the tag model that tagging needs, stored for its joins."""
+        return self.derived("tagger", "tagged_lines", lambda path: store.save(tg.telling_rows(self.model), path))
+
     @cached_property
     def small_model_levels(self) -> set[str]:
-        return tg.broadcastable_levels(self.model)
+        return tg.broadcastable_levels(self.tagger)
 
     # Tokens, tags and scores --------------------------------------------------------------------------------
 
@@ -143,7 +148,7 @@ class Workload:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return tg.apply_tag_model(self.tokens, self.model, small_levels=self.small_model_levels).select(
+        return tg.apply_tag_model(self.tokens, self.tagger, small_levels=self.small_model_levels).select(
             "post_id", "idx", "token", "tag"
         )
 
@@ -159,7 +164,7 @@ class Workload:
     def term_scores_of(self, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         """Matched adjective occurrences; only tokens that are lexicon terms go through the tagger."""
         tokens = sc.tokens_with_context(posts)
-        return sc.lexicon_term_scores(tokens, self.model, lexicon, small_levels=self.small_model_levels)
+        return sc.lexicon_term_scores(tokens, self.tagger, lexicon, small_levels=self.small_model_levels)
 
     @cached_property
     def polarity(self) -> DataFrame:

@@ -263,3 +263,13 @@ def test_suggestions_are_one_character_away(spark, folder):
     assert got == {
         "caz": (2, 2, "cat", 2), "catè": (1, 2, "cat", 2), "zzzzz": (1, 0, None, 0), "#dog": (1, 1, "dog", 1),
     }
+
+
+def test_tagging_needs_only_the_rows_that_can_change_a_tag(spark):
+    lines = [(k, "c", text) for k, text in enumerate(["a_DT red_JJ car_NN"] * 3 + ["go_VB red_NN now_RB"] * 2)]
+    model = tg.fit_tag_model(spark.createDataFrame(lines, SCHEMAS["tagged_lines"]))
+    telling = tg.telling_rows(model)
+    pairs = {(r.level, r.key) for r in telling.collect() if r.level in tg.PAIR_LEVELS}
+    assert pairs == {("word_next", "red now"), ("prev_word", "a red"), ("prev_word", "go red")}
+    posts = spark.createDataFrame([post(1, "a red now"), post(2, "go red car"), post(3, "red now a car")], SCHEMAS["post_feed"])
+    assert set(sc.tag_posts(posts, telling).collect()) == set(sc.tag_posts(posts, model).collect())
