@@ -14,6 +14,7 @@ import pytest
 from moodscan.operators import judgements
 from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
+from moodscan.operators import search as se
 from moodscan.operators import search_index as si
 from moodscan.operators import tagging as tg
 from moodscan.plans import batch
@@ -273,3 +274,34 @@ def test_tagging_needs_only_the_rows_that_can_change_a_tag(spark):
     assert pairs == {("word_next", "red now"), ("prev_word", "a red"), ("prev_word", "go red")}
     posts = spark.createDataFrame([post(1, "a red now"), post(2, "go red car"), post(3, "red now a car")], SCHEMAS["post_feed"])
     assert set(sc.tag_posts(posts, telling).collect()) == set(sc.tag_posts(posts, model).collect())
+
+
+def test_search_takes_only_matches_within_reach_of_a_page(spark):
+    minutes = [NOON + dt.timedelta(minutes=k) for k in range(200)]
+    posts = spark.createDataFrame([post(k, "red car", created=at) for k, at in enumerate(minutes)], SCHEMAS["post_feed"])
+    asked = [(1, minutes[50], "s", "red car", 2), (2, minutes[199], "s", "Car RED", 3), (3, minutes[199], "s", "car", None)]
+    requests = spark.createDataFrame(asked, SCHEMAS["search_requests"])
+    hits = {(r.request_id, r.rank): r.post_id for r in se.search_hits(posts, requests).collect() if r.request_id < 3}
+    assert hits == {(1, 1): 50, (1, 2): 49, (2, 1): 199, (2, 2): 198, (2, 3): 197}
+    sets, accepted = se.original_token_sets(posts), se.accepted_requests(requests)
+    reach = {r["query"]: r.reach for r in se.with_reach(sets, se.asked_queries(accepted, sets)).collect()}
+    assert len(reach["car red"]) == 2 and None not in reach["car red"] and None not in reach["car"]
+
+
+def test_uncapped_report_keeps_counts_for_each_request_and_not_matches(spark):
+    minutes = [NOON + dt.timedelta(minutes=k) for k in range(100)]
+    posts = spark.createDataFrame([post(k, "red car", created=at) for k, at in enumerate(minutes)], SCHEMAS["post_feed"])
+    requests = spark.createDataFrame([(k, minutes[k], "s", "red", None) for k in (10, 40, 90)], SCHEMAS["search_requests"])
+    polarity = posts.selectExpr("post_id", "if(post_id % 2 = 0, 1.0D, -0.5D) as polarity")
+    accepted, sets = se.accepted_requests(requests), se.original_token_sets(se.with_polarity(posts, polarity), "polarity")
+    totals = se.visible_totals(se.seen_matches(sets, se.asked_queries(accepted, sets)), "query")
+    assert sorted(r.n_hits for r in totals.collect()) == [11, 30, 50]
+    report = {r.request_id: (r.n_hits, r.n_scored) for r in se.uncapped_report(posts, requests, polarity).collect()}
+    assert report == {10: (11, 11), 40: (41, 41), 90: (91, 91)}
+
+
+def test_index_gives_each_searched_word_of_a_post_once(spark):
+    posts = spark.createDataFrame([post(1, "red car now"), post(2, "red red")], SCHEMAS["post_feed"])
+    queries = spark.createDataFrame([(["car", "red"],), (["red"],), (["red", "blue"],)], "tokens array<string>")
+    sets = si.indexed_token_sets(si.index_rows(posts), posts, queries).collect()
+    assert {r.post_id: sorted(r.post_tokens) for r in sets} == {1: ["car", "red"], 2: ["red"]}
