@@ -8,6 +8,7 @@ first unmerged batch and merging a batch twice has no effect.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import tagging as tg
 from moodscan.operators.incremental import AppendOnlyTable, VersionedTable, add_counts
+from moodscan.sources import store
+
+# Feed batches that are scored at the same time.
+BATCHES_AT_ONCE = 6
 
 TAG_COUNTS = "level string, key string, tag string, n bigint"
 TERM_SUMS = "term string, net_sum double, n_senses bigint"
@@ -73,9 +78,10 @@ def upsert_scored_posts(
     table = AppendOnlyTable(spark, state_dir, "post_id", SCORED_ROWS)
     model = model.cache()
     levels = tg.broadcastable_levels(model)
-    for batch_id, feed in batches:
-        if batch_id in table.merged_batches():
-            continue
+    folder = store.new_run_dir(spark, "scored-batches")
+
+    def score(batch: tuple[str, DataFrame]) -> DataFrame:
+        batch_id, feed = batch
         posts = po.ingest_posts(feed)
         polarity = sc.post_polarity(
             sc.lexicon_term_scores(sc.tokens_with_context(posts), model, lexicon, small_levels=levels)
@@ -87,6 +93,12 @@ def upsert_scored_posts(
             "date_label",
             "polarity",
         )
-        bounds = feed.agg(F.min("post_id"), F.max("post_id")).first()
-        table.insert_new(batch_id, rows, key_range=(bounds[0], bounds[1]) if bounds[0] is not None else None)
+        return store.save(rows, f"{folder}/{batch_id}")
+
+    new = [batch for batch in batches if batch[0] not in table.merged_batches()]
+    # Scores depend on no other batch, so later batches are scored while earlier ones are inserted, in their order.
+    with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
+        for (batch_id, _), rows in zip(new, pool.map(score, new), strict=True):
+            lowest, highest = rows.agg(F.min("post_id"), F.max("post_id")).first()
+            table.insert_new(batch_id, rows, key_range=(lowest, highest) if lowest is not None else None)
     return table.rows()

@@ -17,7 +17,7 @@ from moodscan.operators import scoring as sc
 from moodscan.operators import search as se
 from moodscan.operators import search_index as si
 from moodscan.operators import tagging as tg
-from moodscan.plans import batch
+from moodscan.plans import batch, incremental
 from moodscan.sources.tables import SCHEMAS, table_path
 
 NOON = dt.datetime(2026, 1, 5, 12)
@@ -305,3 +305,13 @@ def test_index_gives_each_searched_word_of_a_post_once(spark):
     queries = spark.createDataFrame([(["car", "red"],), (["red"],), (["red", "blue"],)], "tokens array<string>")
     sets = si.indexed_token_sets(si.index_rows(posts), posts, queries).collect()
     assert {r.post_id: sorted(r.post_tokens) for r in sets} == {1: ["car", "red"], 2: ["red"]}
+
+
+def test_batches_scored_ahead_are_inserted_in_their_order(spark, folder):
+    model = tg.fit_tag_model(spark.createDataFrame([(1, "c", "good_JJ bad_JJ")], SCHEMAS["tagged_lines"]))
+    lexicon = spark.createDataFrame([("good", 1.0), ("bad", -1.0)], SCHEMAS["lexicon_terms"])
+    feeds = [[post(1, "good")], [post(1, "bad"), post(2, "bad")], [post(2, "good"), post(3, "so")]]
+    batches = [(f"day{k}", spark.createDataFrame(rows, SCHEMAS["post_feed"])) for k, rows in enumerate(feeds)]
+    for _ in range(2):
+        table = incremental.upsert_scored_posts(spark, batches, f"{folder}/state", model, lexicon)
+        assert sorted((r.post_id, r.polarity) for r in table.collect()) == [(1, 1.0), (2, -1.0), (3, None)]
