@@ -10,6 +10,7 @@ Scale design
 * Matching runs once per *distinct query*, not per request. Each query meets the posts on its rarest token only and
   its other tokens are tested on the same row (the query side is broadcast when its checked size allows).
 * A query knows the times at which it was asked, so every match is counted at once for the first request that can see it.
+  It is looked for among the few times around the match, so a match costs the same however often its query is asked.
   Only these counts leave the task, so what is shuffled and stored grows with the requests, however many posts match.
 * The uncapped reports add up the counts of a query from request to request on one ordered time line.
 * The capped search first counts by age how far back the newest ``page`` matches of a request lie, then takes only those.
@@ -79,12 +80,35 @@ def original_token_sets(posts: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _span(time: Column) -> Column:
+    """Microseconds from a query's first time to ``time``."""
+    return F.unix_micros(time) - F.unix_micros(F.get("times", F.lit(0)))
+
+
+def _slice(time: Column) -> Column:
+    """The slice that holds ``time``; the first and the last one also hold whatever is older or newer."""
+    steps = F.call_function("div", _span(time), F.col("width"))
+    return F.least(F.greatest(steps, F.lit(0)), F.size("times") - 1).cast("int")
+
+
+def _slice_starts(queries: DataFrame) -> DataFrame:
+    """``(query, starts)``: how many ``times`` of each query lie before each slice, and in all."""
+    asked = queries.select("query", "times", "width", F.explode("times").alias("at")).select("query", _slice(F.col("at")).alias("slice"), F.lit(1).alias("n"))
+    every = queries.select("query", F.explode(F.sequence(F.lit(0), F.size("times"))).alias("slice"), F.lit(0).alias("n"))
+    counts = asked.unionByName(every).groupBy("query", "slice").agg(F.sum("n").alias("n"))
+    upto = Window.partitionBy("query").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (F.sum("n").over(upto) - F.col("n")).cast("int").alias("before")
+    starts = counts.select("query", "slice", before).groupBy("query").agg(F.array_sort(F.collect_list(F.struct("slice", "before"))).alias("_starts"))
+    return starts.select("query", F.transform("_starts", lambda start: start["before"]).alias("starts"))
+
+
 def asked_queries(accepted: DataFrame, token_sets: DataFrame) -> DataFrame:
     """One row per accepted query, stored: its rarest ``token``, its ``others``, its ``times`` and its largest ``page``.
 
-    ``times`` are the ascending times at which it was asked, and ``steps`` the powers of two to search them by. How often
-    tokens occur is estimated from a hundredth of the posts. The estimate only chooses the token to join on; any choice gives
-    the same matches. Ties go to the longest token.
+    ``times`` are the ascending times at which it was asked. The span between the first and the last is cut into as many
+    slices of ``width`` microseconds, and ``starts`` counts the times before each slice. How often tokens occur is estimated
+    from a hundredth of the posts. The estimate only chooses the token to join on; any choice gives the same matches. Ties go
+    to the longest token.
     """
     queries = accepted.groupBy("query").agg(
         F.first(F.array_sort(F.array_distinct("tokens"))).alias("tokens"),
@@ -96,13 +120,14 @@ def asked_queries(accepted: DataFrame, token_sets: DataFrame) -> DataFrame:
     each = queries.select("query", F.explode("tokens").alias("token")).join(seen, "token", "left")
     rank = F.struct(F.coalesce("_seen", F.lit(0)), -F.length("token"), "token")
     rarest = each.groupBy("query").agg(F.min_by("token", rank).alias("token"))
-    highest = F.length(F.bin(F.size("times"))) - 1
-    asked = queries.join(rarest, "query").select(
+    queries = queries.withColumn("width", F.call_function("div", _span(F.get("times", F.size("times") - 1)), F.size("times")) + 1)
+    asked = queries.join(rarest, "query").join(_slice_starts(queries), "query").select(
         "query",
         "token",
         F.array_remove("tokens", F.col("token")).alias("others"),
         "times",
-        F.transform(F.sequence(highest, F.lit(0)), lambda k: F.pow(F.lit(2), k).cast("int")).alias("steps"),
+        "width",
+        "starts",
         "page",
     )
     return store.save(asked, store.new_run_dir(accepted.sparkSession, "queries"))
@@ -121,16 +146,20 @@ def match_queries(token_sets: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def seen_matches(token_sets: DataFrame, queries: DataFrame) -> DataFrame:
-    """``match_queries`` with ``seen_at``, the time of the first request that can see the match, and ``_nth``, its number.
+    """``match_queries`` with ``seen_at``, the time of the first request that can see the match.
 
-    Matches that came after the last request of their query are left out.
+    Matches that came after the last request of their query are left out. ``reach``, if ``queries`` have it, is that of the
+    request.
     """
-
-    def later(n: Column, step: Column) -> Column:
-        return F.when(F.get("times", n + step - 1) < F.col("created_at"), n + step).otherwise(n)
-
-    numbered = match_queries(token_sets, queries).withColumn("_nth", F.aggregate("steps", F.lit(0), later))
-    return numbered.withColumn("seen_at", F.get("times", "_nth")).filter(F.col("seen_at").isNotNull()).drop("times", "steps")
+    by_time = {name: as_name for name, as_name in (("times", "seen_at"), ("reach", "reach")) if name in queries.columns}
+    matches = match_queries(token_sets, queries).filter(F.col("created_at") <= F.get("times", F.size("times") - 1))
+    at = _slice(F.col("created_at"))
+    first, size = F.get("starts", at) + 1, F.get("starts", at + 1) - F.get("starts", at) + 1
+    # Only the times of the match's slice and the next one leave the join: all times of a query may be very many.
+    near = F.arrays_zip(*[F.slice(name, first, size).alias(as_name) for name, as_name in by_time.items()])
+    others = [name for name in matches.columns if name not in (*by_time, "starts", "width")]
+    later = F.filter("_near", lambda request: request["seen_at"] >= F.col("created_at"))
+    return matches.select(*others, near.alias("_near")).select(*others, F.inline(F.slice(later, 1, 1)))
 
 
 def running_totals(events: DataFrame, key: str, time_col: str, order: list[str], measures: list[str]) -> DataFrame:
@@ -210,13 +239,13 @@ def with_reach(token_sets: DataFrame, queries: DataFrame) -> DataFrame:
 
     A match that an earlier request saw is not new, so no request needs an older one than these.
     """
-    slot = ["query", "page", "_nth"]
+    slot = ["query", "page", "seen_at"]
     ages = seen_matches(token_sets, queries).groupBy(*slot, _age().alias("age")).agg(F.count(F.lit(1)).alias("_n"))
     newer = Window.partitionBy(*slot).orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     enough = ages.withColumn("_upto", F.sum("_n").over(newer)).filter(F.col("_upto") >= F.col("page"))
-    reached = enough.groupBy("query", "_nth").agg(F.min("age").alias("age"))
-    slots = queries.select("query", F.explode(F.sequence(F.lit(0), F.size("times") - 1)).alias("_nth")).join(reached, ["query", "_nth"], "left")
-    ages_of = slots.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("_nth", "age"))).alias("_slots"))
+    reached = enough.groupBy("query", "seen_at").agg(F.min("age").alias("age"))
+    slots = queries.select("query", F.explode("times").alias("seen_at")).join(reached, ["query", "seen_at"], "left")
+    ages_of = slots.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("seen_at", "age"))).alias("_slots"))
     return queries.join(ages_of.select("query", F.transform("_slots", lambda slot: slot["age"]).alias("reach")), "query")
 
 
@@ -226,8 +255,7 @@ def newest_matches(token_sets: DataFrame, accepted: DataFrame, block: int = POSI
     token_sets = store.save(token_sets, store.new_run_dir(accepted.sparkSession, "token-sets"))
     queries = with_reach(token_sets, asked_queries(accepted, token_sets))
     queries = store.save(queries, store.new_run_dir(accepted.sparkSession, "reach"))
-    reach = F.get("reach", "_nth")
-    matches = seen_matches(token_sets, queries).filter(reach.isNull() | (_age() <= reach))
+    matches = seen_matches(token_sets, queries).filter(F.col("reach").isNull() | (_age() <= F.col("reach")))
     line = running_totals(
         _timeline(matches, accepted, {"n_match": F.lit(1).cast("bigint")}),
         "query",
@@ -377,7 +405,7 @@ def score_hits_excluding(hits: DataFrame, requests: DataFrame, term_scores: Data
 
 def keyword_masses_daily(posts: DataFrame, requests: DataFrame, polarity: DataFrame) -> DataFrame:
     """Per distinct accepted query and UTC day: scored matching posts and their mood masses (no time bound)."""
-    queries = asked_queries(accepted_requests(requests), original_token_sets(posts)).drop("times", "steps")
+    queries = asked_queries(accepted_requests(requests), original_token_sets(posts)).select("query", "token", "others")
     scored = with_polarity(posts, polarity).filter(F.col("polarity").isNotNull())
     return match_queries(original_token_sets(scored, "polarity"), queries).groupBy("query", utc_day(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_scored"), *mass_columns()

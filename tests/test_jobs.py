@@ -6,6 +6,7 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import numpy as np
@@ -19,6 +20,7 @@ from moodscan.operators import search_index as si
 from moodscan.operators import tagging as tg
 from moodscan.plans import batch, incremental
 from moodscan.sources.tables import SCHEMAS, table_path
+from tests.test_plans import plan_text
 
 NOON = dt.datetime(2026, 1, 5, 12)
 
@@ -288,6 +290,19 @@ def test_search_takes_only_matches_within_reach_of_a_page(spark):
     assert len(reach["car red"]) == 2 and None not in reach["car red"] and None not in reach["car"]
 
 
+def test_a_match_carries_only_the_request_times_around_it(spark):
+    asked = [NOON + dt.timedelta(seconds=k * k) for k in range(300)]
+    written = [NOON + dt.timedelta(seconds=k) for k in (-9000, 0, 1, 2, 50, 899, 900, 901, 40_000, 299 * 299, 299 * 299 + 1)]
+    posts = spark.createDataFrame([post(k, "red car", created=at) for k, at in enumerate(written)], SCHEMAS["post_feed"])
+    requests = spark.createDataFrame([(k, at, "s", "red", None) for k, at in enumerate(asked)], SCHEMAS["search_requests"])
+    sets = se.original_token_sets(posts)
+    found = se.seen_matches(sets, se.asked_queries(se.accepted_requests(requests), sets))
+    first = {k: next((time for time in asked if time >= at), None) for k, at in enumerate(written)}
+    assert {r.post_id: r.seen_at for r in found.collect()} == {k: time for k, time in first.items() if time}
+    lookup = re.search(r"Generate *\nInput[^\n]*_near[^\n]*", plan_text(found))
+    assert lookup and "times#" not in lookup.group()
+
+
 def test_uncapped_report_keeps_counts_for_each_request_and_not_matches(spark):
     minutes = [NOON + dt.timedelta(minutes=k) for k in range(100)]
     posts = spark.createDataFrame([post(k, "red car", created=at) for k, at in enumerate(minutes)], SCHEMAS["post_feed"])
