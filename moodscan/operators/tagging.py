@@ -128,14 +128,15 @@ def tag_counts(tokens: DataFrame) -> DataFrame:
 def select_model(counts: DataFrame) -> DataFrame:
     """The most frequent tag per ``(level, key)``, ties to the smaller tag; pair keys need ``n >= 2``.
 
-    The winner is the minimum of ``(-n, tag)``: an aggregate, not a window, so it is also combined map-side.
+    The winner is the minimum of ``(-n, tag)``: an aggregate, not a window, so it is also combined map-side. Counts of pairs
+    that are too low are dropped before it, since most pairs occur once.
     """
     best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("tag").alias("tag"))).alias("_b")
     return (
-        counts.groupBy("level", "key")
+        counts.filter(~F.col("level").isin(*PAIR_LEVELS) | (F.col("n") >= 2))
+        .groupBy("level", "key")
         .agg(best)
         .select("level", "key", F.col("_b.tag").alias("tag"), (-F.col("_b.neg_n")).alias("n"))
-        .filter(~F.col("level").isin(*PAIR_LEVELS) | (F.col("n") >= 2))
     )
 
 
@@ -156,6 +157,14 @@ def telling_rows(model: DataFrame) -> DataFrame:
     return rest.unionByName(by_next.select(model.columns)).unionByName(by_previous.select(model.columns))
 
 
+def adjective_rows(model: DataFrame) -> DataFrame:
+    """The rows of a counted model that can change whether a token is tagged ``JJ``; every other tag is given as ``NN``.
+
+    Scoring asks no more of a tag, and needs far fewer pairs of words for it.
+    """
+    return telling_rows(model.withColumn("tag", F.when(F.col("tag") == "JJ", "JJ").otherwise(DEFAULT_TAG)))
+
+
 def fit_tag_model(lines: DataFrame) -> DataFrame:
     """Count the tag model from a tagged corpus."""
     return select_model(tag_counts(training_tokens(distinct_lines(lines))))

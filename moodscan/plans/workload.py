@@ -136,6 +136,11 @@ class Workload:
         """The rows of the tag model that tagging needs, stored for its joins."""
         return self.derived("tagger", "tagged_lines", lambda path: store.save(tg.telling_rows(self.model), path))
 
+    @cached_property
+    def adjective_tagger(self) -> DataFrame:
+        """The rows of the tag model that scoring needs, stored for its joins."""
+        return self.derived("adjective_tagger", "tagged_lines", lambda path: store.save(tg.adjective_rows(self.model), path))
+
     @cached_property
     def small_model_levels(self) -> set[str]:
         return tg.broadcastable_levels(self.tagger)
@@ -163,8 +168,7 @@ class Workload:
 
     def term_scores_of(self, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         """Matched adjective occurrences; only tokens that are lexicon terms go through the tagger."""
-        tokens = sc.tokens_with_context(posts)
-        return sc.lexicon_term_scores(tokens, self.tagger, lexicon, small_levels=self.small_model_levels)
+        return sc.lexicon_term_scores(sc.tokens_with_context(posts), self.adjective_tagger, lexicon)
 
     @cached_property
     def polarity(self) -> DataFrame:

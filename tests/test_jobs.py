@@ -278,6 +278,18 @@ def test_tagging_needs_only_the_rows_that_can_change_a_tag(spark):
     assert set(sc.tag_posts(posts, telling).collect()) == set(sc.tag_posts(posts, model).collect())
 
 
+def test_scoring_needs_only_the_rows_that_can_make_an_adjective(spark):
+    texts = ["a_DT red_JJ car_NN"] * 3 + ["go_VB red_NN now_RB"] * 2 + ["a_DT run_NN ends_VBZ"] * 3 + ["we_PRP run_VBP now_RB"] * 2
+    model = tg.fit_tag_model(spark.createDataFrame([(k, "c", text) for k, text in enumerate(texts)], SCHEMAS["tagged_lines"]))
+    rows = tg.adjective_rows(model)
+    pairs = {(r.level, r.key) for r in rows.collect() if r.level in tg.PAIR_LEVELS}
+    assert pairs == {("word_next", "red now"), ("prev_word", "a red"), ("prev_word", "go red")}
+    posts = [post(1, "a red now"), post(2, "go red car"), post(3, "we run red now"), post(4, "a run now")]
+    posts = spark.createDataFrame(posts, SCHEMAS["post_feed"])
+    found, expected = (set(sc.adjective_terms(sc.tag_posts(posts, tagger)).collect()) for tagger in (rows, model))
+    assert found == expected and len(found) == 1
+
+
 def test_search_takes_only_matches_within_reach_of_a_page(spark):
     minutes = [NOON + dt.timedelta(minutes=k) for k in range(200)]
     posts = spark.createDataFrame([post(k, "red car", created=at) for k, at in enumerate(minutes)], SCHEMAS["post_feed"])
