@@ -25,6 +25,10 @@ from moodscan.sources import store
 
 _U64 = np.uint64
 
+# Runs of letters whose ids a task remembers: about 300 MB. Files are written by few tasks at a time, and looking up rare
+# words again takes most of their time.
+REMEMBERED_RUNS = 1_500_000
+
 
 class KeyIndex:
     """Minimal perfect hash of distinct 64-bit keys.
@@ -152,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0, fol
     target = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_file)
+        encode = text_encoder(tokenizer_file, REMEMBERED_RUNS)
         name = f"{target}/ids-{uuid.uuid4().hex}"
         kind, out, keys, sizes = "<u2", None, [], []
         closing = np.array([end_id], dtype="<u4").tobytes()
