@@ -104,6 +104,26 @@ def _entries(parts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(parts), dtype=_ENTRY)
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries in about half their size, for the shuffle: in order of their place, with like bytes next to each other."""
+    entries = entries[np.lexsort((entries["start"], entries["doc"]))]
+    entries["doc"] = np.diff(entries["doc"], prepend=np.int64(0))
+    columns = np.ascontiguousarray(entries.view(np.uint8).reshape(len(entries), _ENTRY.itemsize).T)
+    return len(entries).to_bytes(8, "little") + pa.compress(columns, codec="zstd", asbytes=True)
+
+
+def _unpacked(part: bytes) -> np.ndarray:
+    size = int.from_bytes(part[:8], "little")
+    columns = pa.decompress(part[8:], size * _ENTRY.itemsize, codec="zstd", asbytes=True)
+    entries = np.frombuffer(columns, dtype=np.uint8).reshape(_ENTRY.itemsize, size).T.copy().reshape(-1).view(_ENTRY)
+    entries["doc"] = np.cumsum(entries["doc"])
+    return entries
+
+
+def _all_unpacked(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype=_ENTRY), *map(_unpacked, parts)])
+
+
 def _by_document(entries: np.ndarray, clear: bool) -> pa.Table:
     entries = entries[np.argsort(entries["doc"], kind="stable")]
     entries["key"] = 0
@@ -121,8 +141,8 @@ def _search_fragment(key: tuple, rows: pa.Table) -> pa.Table:
         parts = {True: [], False: []}
         for clear, part in zip(rows["clear"].to_pylist(), rows["entries"].to_pylist(), strict=True):
             parts[clear].append(part)
-        return pa.concat_tables([_by_document(_entries(part), clear) for clear, part in parts.items()])
-    index, found = _index(np.frombuffer(x, dtype=_ENTRY) for x in rows["entries"].to_pylist())
+        return pa.concat_tables([_by_document(_all_unpacked(part), clear) for clear, part in parts.items()])
+    index, found = _index(_unpacked(x.as_py()) for x in rows["entries"])
     known = np.unique(np.frombuffer(b"".join(rows["anchors"].to_pylist()), dtype=_U64))
     unclear = index[_unclear(index, known)]
     return pa.concat_tables([_by_document(np.concatenate(found), True), _by_document(unclear, False)])
@@ -147,7 +167,7 @@ def _dealt(entries: np.ndarray, place: np.ndarray, parts: int) -> tuple[np.ndarr
     place = (place % _U64(parts)).astype(np.int32)
     order = np.argsort(place, kind="stable")
     places, firsts = np.unique(place[order], return_index=True)
-    return places, [x.tobytes() for x in np.split(entries[order], firsts[1:])] if len(places) else []
+    return places, [_packed(x) for x in np.split(entries[order], firsts[1:])] if len(places) else []
 
 
 def _windows(data: np.ndarray, bounds: np.ndarray, found: list[list[bytes]]) -> np.ndarray:
@@ -169,13 +189,13 @@ def _deal_windows(windows: np.ndarray, fragments: int) -> pa.RecordBatch:
     places, parts = _dealt(first, first["key"] >> _U64(32), fragments)
     repeated = _joined(repeated)
     if len(repeated):
-        places, parts = np.append(places, -1 - int(repeated["doc"][0] % fragments)), [*parts, repeated.tobytes()]
+        places, parts = np.append(places, -1 - int(repeated["doc"][0] % fragments)), [*parts, _packed(repeated)]
     return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(parts, pa.binary())], ["fragment", "entries"])
 
 
 def _compare_windows(key: tuple, rows: pa.Table, fragments: int) -> pa.Table:
     """The windows of one fragment that an earlier document has, packed by where those of a document meet."""
-    repeated = _entries(rows["entries"].to_pylist())
+    repeated = _all_unpacked(rows["entries"].to_pylist())
     if key[0].as_py() >= 0:
         _, repeated = _earlier_first(repeated)
     places, parts = _dealt(repeated, mixed(repeated["doc"].astype(_U64)), fragments)
@@ -235,10 +255,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 unclear.append(kept[several])
                 if len(kept):
                     anchors = np.unique(unclear[-1]["key"] & ~_AROUND)
-                    rows.append({"fragment": k, "entries": kept[~several].tobytes(), "anchors": anchors.tobytes()})
+                    rows.append({"fragment": k, "entries": _packed(kept[~several]), "anchors": anchors.tobytes()})
             for clear, local in ((True, np.concatenate(again)), (False, np.concatenate(unclear))):
                 if len(local):
-                    rows.append({"fragment": -1 - int(local["doc"][0] % fragments), "clear": clear, "entries": local.tobytes()})
+                    rows.append({"fragment": -1 - int(local["doc"][0] % fragments), "clear": clear, "entries": _packed(local)})
             yield pa.RecordBatch.from_pylist(rows, schema=_SAMPLED)
 
     sampled = texts.mapInArrow(sample, "fragment int, clear boolean, entries binary, anchors binary")
@@ -258,17 +278,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     parts = []
 
     same = F.col("doc_id") == F.col("found_id")
+    texts = texts.filter("doc_id is not null")
     unclear = texts.join(gathered(found.filter("not clear")), same).select("text", "found")
     windows = unclear.mapInArrow(cut_windows, "fragment int, entries binary").groupBy("fragment")
     compared = windows.applyInArrow(lambda key, rows: _compare_windows(key, rows, fragments), "group int, entries binary")
     compared = compared.groupBy("group").applyInArrow(
-        lambda rows: _by_document(_joined(_entries(rows["entries"].to_pylist())), True), _FOUND
+        lambda rows: _by_document(_joined(_all_unpacked(rows["entries"].to_pylist())), True), _FOUND
     )
-    everything = gathered(found.filter("clear").unionByName(store.save(compared, f"{folder}/compared")))
+    everything = gathered(found.filter("clear").unionByName(compared))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(text: pa.Array, found: pa.Array) -> pa.Array:
         kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
         return pa.array([_cut(a.as_py(), b.as_py()) for a, b in zip(text, found, strict=True)], kind)
 
-    return texts.join(everything, same, "left").select("doc_id", cut("text", "found").alias("cut")).select("doc_id", "cut.*")
+    # Both joins deal out the same rows, so Spark shuffles the texts once.
+    whole = docs.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("found"))
+    matched = texts.join(everything, same, "left").select("doc_id", "text", "found").unionByName(whole)
+    return matched.select("doc_id", cut("text", "found").alias("cut")).select("doc_id", "cut.*")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import os
 import random
 import re
@@ -13,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from moodscan.llm import components, exact_dedup, mixing, packing, personal_data, token_files, toxicity, urls, vector_search
+from moodscan.llm import components, exact_dedup, mixing, packing, personal_data, repeated_passages, token_files, toxicity, urls, vector_search
 from moodscan.llm.near_copies import link_near_copies
 from moodscan.llm.repeated_passages import LENGTH, remove_repeated_passages
 
@@ -79,6 +81,30 @@ def test_repeated_passages_match_every_window(docs, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_shuffle_texts_once_and_places_at_half_size(spark, tmp_path):
+    entries = np.zeros(20_000, dtype=repeated_passages._ENTRY)
+    entries["doc"] = 10**12 + np.arange(20_000) // 4
+    entries["start"], entries["count"] = np.arange(20_000) % 4 * 500, 14
+    entries["key"] = np.random.default_rng(1).integers(0, 1 << 63, size=20_000, dtype=np.uint64)
+    packed = repeated_passages._packed(entries[::-1])
+    assert len(packed) < entries.nbytes / 2
+    assert (repeated_passages._unpacked(packed) == entries).all()
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(1, words(40, 1)), (2, words(20, 3) + " " + words(20, 1) + " x"), (None, words(40, 1))]
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+        left = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        assert [(r.doc_id, r.n_removed > 0) for r in sorted(left.collect(), key=lambda r: r.doc_id or 0)] == [(None, False), (1, False), (2, True)]
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            left.explain()
+        assert "ReusedExchange" in out.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_a_passage_in_every_document_is_spread_over_tasks(spark, monkeypatch):
     from pyspark.sql import functions as F
     from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
