@@ -6,10 +6,13 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodscan.operators import judgements
@@ -17,6 +20,7 @@ from moodscan.operators import posts as po
 from moodscan.operators import scoring as sc
 from moodscan.operators import search as se
 from moodscan.operators import search_index as si
+from moodscan.operators import sequence_tagging as sq
 from moodscan.operators import tagging as tg
 from moodscan.plans import batch, incremental
 from moodscan.sources.tables import SCHEMAS, table_path
@@ -214,6 +218,20 @@ def test_sequence_tagging_uses_the_tags_around(spark, folder):
     assert {r.tag for r in batch.sequence_tagging(spark, folder).collect()} == {"NN"}
 
 
+def test_best_sequences_match_all_sequences():
+    rng = random.Random(1)
+    logs = [[-rng.randint(0, 3) for _ in range(4)] for _ in range(5)]
+    posts = [[[{"tag": t, "score": float(-rng.randint(0, 3))} for t in sorted(rng.sample(range(4), rng.randint(1, 4)))] for _ in range(n)] for n in (3, 0, 5, 1, 4, 3)]
+    kind = pa.list_(pa.list_(pa.struct([("tag", pa.int32()), ("score", pa.float64())])))
+    got = sq.best_sequences(pa.array(posts, kind), np.array(logs, dtype=float))
+
+    def rated(path):
+        tags = [choice["tag"] for choice in path]
+        return sum(logs[a][b] for a, b in zip([4, *tags], tags)) + sum(choice["score"] for choice in path), tags[::-1]
+
+    assert got.to_pylist() == [max(map(rated, itertools.product(*post)))[1][::-1] for post in posts]
+
+
 def test_influence_solves_the_equations(spark, folder):
     # Accounts 1 and 2 repost each other, 3 reposts 1 twice and 2 once, 4 reposts only itself, 5 a post that is not there.
     rows = [post(k, "a", author=k) for k in range(1, 6)]
