@@ -25,6 +25,8 @@ from moodscan.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT,
 
 LEVEL_ORDER = ("prev_word", "word_next", "word", "suffix3", "suffix2")
 PAIR_LEVELS = ("prev_word", "word_next")
+# An extra level of stored taggers: for a word, the previous words after which it has its usual tag, between spaces.
+USUAL_AFTER = "usual_after"
 DEFAULT_TAG = "NN"
 START, END = "<s>", "</s>"
 
@@ -165,6 +167,25 @@ def adjective_rows(model: DataFrame) -> DataFrame:
     return telling_rows(model.withColumn("tag", F.when(F.col("tag") == "JJ", "JJ").otherwise(DEFAULT_TAG)))
 
 
+def gather_usual_pairs(rows: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``rows`` with one ``usual_after`` row for each word instead of its ``prev_word`` rows that repeat its usual tag.
+
+    Such pairs only keep the next word from changing the tag. They grow with the corpus and are by far the most rows; as
+    lists they stay small enough to broadcast for long. If the lists exceed ``max_bytes``, the rows stay as they are.
+    """
+    usual = rows.filter("level = 'word'").select(F.col("key").alias("_word"), F.col("tag").alias("_usual"))
+    pairs = rows.filter("level = 'prev_word'").withColumn("_word", F.substring_index("key", " ", -1)).join(usual, "_word", "left")
+    repeats = F.col("tag").eqNullSafe(F.col("_usual"))
+    previous = F.substring_index("key", " ", 1)
+    size = pairs.filter(repeats).agg(F.sum(F.octet_length(previous) + 1)).first()[0]
+    if (size or 0) > max_bytes:
+        return rows
+    listed = F.concat(F.lit(" "), F.array_join(F.collect_list(previous), " "), F.lit(" "))
+    lists = pairs.filter(repeats).groupBy(F.col("_word").alias("key")).agg(listed.alias("tag"), F.sum("n").alias("n"))
+    others = rows.filter("level <> 'prev_word'").unionByName(pairs.filter(~repeats).select(rows.columns))
+    return others.unionByName(lists.select(F.lit(USUAL_AFTER).alias("level"), "key", "tag", "n"))
+
+
 def fit_tag_model(lines: DataFrame) -> DataFrame:
     """Count the tag model from a tagged corpus."""
     return select_model(tag_counts(training_tokens(distinct_lines(lines))))
@@ -174,7 +195,8 @@ def broadcastable_levels(model: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT)
     """Model levels small enough to broadcast, from one job that counts rows and bytes per level (ten numbers)."""
     width = F.octet_length("key") + F.octet_length("tag")
     sizes = model.groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).collect()
-    return {row["level"] for row in sizes if row["n"] <= max_rows and row["bytes"] <= BROADCAST_BYTE_LIMIT}
+    large = {row["level"] for row in sizes if row["n"] > max_rows or row["bytes"] > BROADCAST_BYTE_LIMIT}
+    return {*LEVEL_ORDER, USUAL_AFTER} - large
 
 
 def apply_tag_model(
@@ -183,23 +205,27 @@ def apply_tag_model(
     """Add a ``tag`` column to tokens that carry ``prev`` and ``next`` neighbour columns.
 
     Each level is a separate left join on a key that is unique within the level, so no row is multiplied; the
-    first level with a match wins. Levels in ``small_levels`` (by default those whose row count is checked to be
+    first level with a match wins. A tag from the next word does not count after a word in the ``usual_after`` list. Levels in ``small_levels`` (by default those whose row count is checked to be
     small) are broadcast; large pair levels fall back to a shuffled join, where adaptive execution splits
     skewed keys.
     """
     if small_levels is None:
         small_levels = broadcastable_levels(model)
     out = tokens
-    for level, key in context_keys(F.col(token_col), F.col("prev"), F.col("next")):
+    keys = context_keys(F.col(token_col), F.col("prev"), F.col("next"))
+    for level, key in [*keys, (USUAL_AFTER, F.col(token_col))]:
         side = model.filter(F.col("level") == level).select(
             F.col("key").alias(f"_key_{level}"), F.col("tag").alias(f"_tag_{level}")
         )
         if level in small_levels:
             side = F.broadcast(side)
         out = out.join(side, key == F.col(f"_key_{level}"), "left").drop(f"_key_{level}")
-    tags = [F.col(f"_tag_{level}") for level in LEVEL_ORDER]
-    return out.withColumn("tag", F.coalesce(*tags, F.lit(DEFAULT_TAG))).drop(
-        *[f"_tag_{level}" for level in LEVEL_ORDER]
+    tags = {level: F.col(f"_tag_{level}") for level in LEVEL_ORDER}
+    by_next, usual_after = tags["word_next"], F.col(f"_tag_{USUAL_AFTER}")
+    usual = by_next.isNotNull() & F.coalesce(usual_after.contains(F.concat(F.lit(" "), F.col("prev"), F.lit(" "))), F.lit(False))
+    tags["word_next"] = F.when(~usual, by_next)
+    return out.withColumn("tag", F.coalesce(*tags.values(), F.lit(DEFAULT_TAG))).drop(
+        *[f"_tag_{level}" for level in (*LEVEL_ORDER, USUAL_AFTER)]
     )
 
 

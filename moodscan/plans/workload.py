@@ -30,6 +30,11 @@ from moodscan.sources.tables import read_table, table_path
 _DERIVED: dict[tuple[str, str, str], str] = {}
 
 
+def store_tagger(rows: DataFrame, path: str) -> None:
+    """Store rows of a tag model with the pairs that repeat a word's usual tag gathered by word."""
+    store.save(tg.gather_usual_pairs(store.save(rows, f"{path}_pairs")), path)
+
+
 class Workload:
     """Inputs read from ``tables_dir`` and the derived tables of the sentiment workload."""
 
@@ -134,12 +139,12 @@ class Workload:
     @cached_property
     def tagger(self) -> DataFrame:
         """The rows of the tag model that tagging needs, stored for its joins."""
-        return self.derived("tagger", "tagged_lines", lambda path: store.save(tg.telling_rows(self.model), path))
+        return self.derived("tagger", "tagged_lines", lambda path: store_tagger(tg.telling_rows(self.model), path))
 
     @cached_property
     def adjective_tagger(self) -> DataFrame:
         """The rows of the tag model that scoring needs, stored for its joins."""
-        return self.derived("adjective_tagger", "tagged_lines", lambda path: store.save(tg.adjective_rows(self.model), path))
+        return self.derived("adjective_tagger", "tagged_lines", lambda path: store_tagger(tg.adjective_rows(self.model), path))
 
     @cached_property
     def small_model_levels(self) -> set[str]:

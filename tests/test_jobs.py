@@ -360,3 +360,16 @@ def test_batches_scored_ahead_are_inserted_in_their_order(spark, folder):
     for _ in range(2):
         table = incremental.upsert_scored_posts(spark, batches, f"{folder}/state", model, lexicon)
         assert sorted((r.post_id, r.polarity) for r in table.collect()) == [(1, 1.0), (2, -1.0), (3, None)]
+
+
+def test_pairs_that_repeat_a_usual_tag_are_one_row_for_each_word(spark):
+    texts = ["a_DT red_JJ car_NN"] * 3 + ["the_DT red_JJ car_NN"] * 2 + ["go_VB red_NN now_RB"] * 2
+    model = tg.fit_tag_model(spark.createDataFrame([(k, "c", text) for k, text in enumerate(texts)], SCHEMAS["tagged_lines"]))
+    texts = ["a red now", "the red now", "red now", "go red now", "he red now", "go red car", "e red now"]
+    posts = spark.createDataFrame([post(k, text) for k, text in enumerate(texts)], SCHEMAS["post_feed"])
+    telling = tg.telling_rows(model)
+    rows = tg.gather_usual_pairs(telling)
+    assert {r.key for r in rows.collect() if r.level == "prev_word"} == {"go red"}
+    assert {r.key: set(r.tag.split()) for r in rows.collect() if r.level == tg.USUAL_AFTER} == {"red": {"a", "the"}}
+    assert set(sc.tag_posts(posts, rows).collect()) == set(sc.tag_posts(posts, model).collect())
+    assert {r.key for r in tg.gather_usual_pairs(telling, max_bytes=1).collect() if r.level == "prev_word"} == {"a red", "the red", "go red"}
