@@ -134,14 +134,21 @@ def asked_queries(accepted: DataFrame, token_sets: DataFrame) -> DataFrame:
 
 
 def match_queries(token_sets: DataFrame, queries: DataFrame) -> DataFrame:
-    """The columns of ``token_sets`` and of ``queries`` for every post that holds all tokens of a query."""
+    """The columns of ``token_sets`` and of ``queries`` for every post that holds all tokens of a query.
+
+    Most posts with the rarest token of a query lack its next one. They are told by comparing hashes, which are numbers; texts
+    are compared only where a hash is found.
+    """
     second = F.get("others", F.lit(0))
     rest = (F.size("others") == 1) | (F.size(F.array_except("others", "post_tokens")) == 0)
+    hashed = queries.withColumn("_second", F.when(second.isNotNull(), F.hash(second)))
+    held = F.array_contains("_hashes", F.col("_second")) & F.array_contains("post_tokens", second) & rest
     return (
-        token_sets.select("*", F.explode("post_tokens").alias("token"))
-        .join(small_side(queries), "token")
-        .filter(second.isNull() | (F.array_contains("post_tokens", second) & rest))
-        .drop("post_tokens", "token", "others")
+        token_sets.withColumn("_hashes", F.transform("post_tokens", lambda token: F.hash(token)))
+        .select("*", F.explode("post_tokens").alias("token"))
+        .join(small_side(hashed), "token")
+        .filter(F.col("_second").isNull() | held)
+        .drop("post_tokens", "token", "others", "_hashes", "_second")
     )
 
 

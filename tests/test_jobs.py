@@ -373,3 +373,17 @@ def test_pairs_that_repeat_a_usual_tag_are_one_row_for_each_word(spark):
     assert {r.key: set(r.tag.split()) for r in rows.collect() if r.level == tg.USUAL_AFTER} == {"red": {"a", "the"}}
     assert set(sc.tag_posts(posts, rows).collect()) == set(sc.tag_posts(posts, model).collect())
     assert {r.key for r in tg.gather_usual_pairs(telling, max_bytes=1).collect() if r.level == "prev_word"} == {"a red", "the red", "go red"}
+
+
+def test_search_compares_hashes_first_but_tells_words_with_equal_hashes_apart(spark):
+    # Made-up words: both have the same 32-bit hash.
+    texts = ["red w254941", "red w267113", "red"]
+    posts = spark.createDataFrame([post(k, text) for k, text in enumerate(texts)], SCHEMAS["post_feed"])
+    sets = se.original_token_sets(posts)
+    queries = spark.createDataFrame(
+        [("red w254941", "red", ["w254941"]), ("red", "red", []), ("all", "red", ["w254941", "w267113"])],
+        "query string, token string, others array<string>",
+    )
+    found = se.match_queries(sets, queries)
+    assert {(r["query"], r.post_id) for r in found.collect()} == {("red w254941", 0), ("red", 0), ("red", 1), ("red", 2)}
+    assert "array_contains(_hashes" in plan_text(found)
