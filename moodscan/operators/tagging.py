@@ -186,6 +186,17 @@ def gather_usual_pairs(rows: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -
     return others.unionByName(lists.select(F.lit(USUAL_AFTER).alias("level"), "key", "tag", "n"))
 
 
+def without_told_words(rows: DataFrame) -> DataFrame:
+    """``rows`` without the words whose tag their last characters tell anyway; tagging with the rest gives the same tags."""
+    endings = {"suffix3": 3, "suffix2": 2}
+    words = rows.filter("level = 'word'")
+    for level, length in endings.items():
+        side = rows.filter(F.col("level") == level).select(F.col("key").alias(f"_key_{level}"), F.col("tag").alias(f"_tag_{level}"))
+        words = words.join(side, suffix(F.col("key"), length) == F.col(f"_key_{level}"), "left")
+    told = F.coalesce(*[f"_tag_{level}" for level in endings], F.lit(DEFAULT_TAG))
+    return rows.filter("level <> 'word'").unionByName(words.filter(F.col("tag") != told).select(rows.columns))
+
+
 def fit_tag_model(lines: DataFrame) -> DataFrame:
     """Count the tag model from a tagged corpus."""
     return select_model(tag_counts(training_tokens(distinct_lines(lines))))

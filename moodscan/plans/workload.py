@@ -31,8 +31,8 @@ _DERIVED: dict[tuple[str, str, str], str] = {}
 
 
 def store_tagger(rows: DataFrame, path: str) -> None:
-    """Store rows of a tag model with the pairs that repeat a word's usual tag gathered by word."""
-    store.save(tg.gather_usual_pairs(store.save(rows, f"{path}_pairs")), path)
+    """Store rows of a tag model in their smallest form, which every tagging job broadcasts."""
+    store.save(tg.without_told_words(tg.gather_usual_pairs(store.save(rows, f"{path}_pairs"))), path)
 
 
 class Workload:

@@ -375,6 +375,15 @@ def test_pairs_that_repeat_a_usual_tag_are_one_row_for_each_word(spark):
     assert {r.key for r in tg.gather_usual_pairs(telling, max_bytes=1).collect() if r.level == "prev_word"} == {"a red", "the red", "go red"}
 
 
+def test_words_are_left_out_of_a_tagger_if_their_endings_tell_the_tag(spark):
+    texts = ["a_DT sunny_JJ day_NN", "funny_JJ penny_NN", "a_DT car_NN", "runny_JJ nose_NN"]
+    model = tg.fit_tag_model(spark.createDataFrame([(k, "c", text) for k, text in enumerate(texts)], SCHEMAS["tagged_lines"]))
+    rows = tg.without_told_words(model)
+    assert {r.key for r in rows.collect() if r.level == "word"} == {"penny"}
+    posts = spark.createDataFrame([post(1, "a sunny car"), post(2, "funny penny, bunny"), post(3, "")], SCHEMAS["post_feed"])
+    assert set(sc.tag_posts(posts, rows).collect()) == set(sc.tag_posts(posts, model).collect())
+
+
 def test_search_compares_hashes_first_but_tells_words_with_equal_hashes_apart(spark):
     # Made-up words: both have the same 32-bit hash.
     texts = ["red w254941", "red w267113", "red"]
